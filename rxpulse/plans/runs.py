@@ -93,3 +93,38 @@ def latest_posts_per_channel(spark: SparkSession, root: str, limit: int = 1000,
     """The newest ``limit`` exported posts of each channel link."""
     rows = export.latest_posts_per_channel(read_table(spark, root, EXPORTED_POSTS), limit, channels)
     return rows.select("channel_url", "id", "date", "text", "rank")
+
+
+def warehouse_table_copy(spark: SparkSession, root: str, url: str | None = None,
+                         run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Copy the loaded messages and the insight mart out to a JDBC warehouse
+    and back, returning per table the rows sent, the rows read back and
+    whether the round trip kept every row.
+
+    Without ``url`` an in-process Derby database is used, which no other
+    process can reach.
+    """
+    from pyspark.sql import functions as F
+
+    from rxpulse.operators import models
+    from rxpulse.sources import jdbc
+
+    url = url or f"jdbc:derby:memory:{scratch_path(spark, 'jdbc').rsplit('/', 1)[-1]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url.startswith("jdbc:derby") else {}
+    posts = read_table(spark, root, POSTS)
+    tables = {
+        "RAW_TELEGRAM_MESSAGES": posts,
+        "FCT_MEDICAL_INSIGHTS": models.medical_insights(posts, read_table(spark, root, ENRICHMENT)),
+    }
+    out = None
+    for name, df in tables.items():
+        sent = jdbc.to_relational(df)
+        jdbc.write_jdbc(sent, url, name, mode="overwrite", properties=props)
+        key = '"message_id"' if name.startswith("FCT") else '"id"'
+        back = jdbc.read_jdbc(spark, url, name, props, partition_column=key)
+        cols = [c for c in sent.columns]
+        missing = sent.select(*cols).exceptAll(back.select(*cols)).count()
+        row = spark.createDataFrame([(name.lower(), sent.count(), back.count(), missing == 0)],
+                                    "table_name string, rows_sent long, rows_read long, round_trip_exact boolean")
+        out = row if out is None else out.unionByName(row)
+    return out.withColumn("copied_at", F.lit(run_ts).cast("timestamp_ntz"))
