@@ -24,9 +24,12 @@ def lowered(text: Column) -> Column:
     return F.lower(F.coalesce(text, F.lit("")))
 
 
-def words_present(text: Column, words: Sequence[str]) -> Column:
-    """The words occurring in ``text``, in list order; ``[]`` when none."""
-    low = lowered(text)
+def words_present(text: Column, words: Sequence[str], lowered_input: bool = False) -> Column:
+    """The words occurring in ``text``, in list order; ``[]`` when none.
+
+    With ``lowered_input`` the text is already lower-cased (NULL allowed).
+    """
+    low = F.coalesce(text, F.lit("")) if lowered_input else lowered(text)
     hits = [F.when(low.contains(w), F.lit(w)) for w in words]
     return F.filter(F.array(*hits), lambda x: x.isNotNull())
 
@@ -40,9 +43,9 @@ def count_present(text: Column, words: Sequence[str]) -> Column:
     return total
 
 
-def any_present(text: Column, words: Sequence[str]) -> Column:
+def any_present(text: Column, words: Sequence[str], lowered_input: bool = False) -> Column:
     """True when at least one word occurs in ``text`` (never NULL)."""
-    low = lowered(text)
+    low = F.coalesce(text, F.lit("")) if lowered_input else lowered(text)
     cond = F.lit(False)
     for w in words:
         cond = cond | low.contains(w)
@@ -72,9 +75,15 @@ def urgency_level(text: Column,
 
 
 def product_categories(text: Column,
-                       categories: dict[str, Sequence[str]] = lexicons.PRODUCT_CATEGORIES) -> Column:
-    """Names of the product categories the text mentions; NULL text mentions none."""
-    hits = [F.when(text.isNotNull() & any_present(text, words), F.lit(name))
+                       categories: dict[str, Sequence[str]] = lexicons.PRODUCT_CATEGORIES,
+                       lowered_input: bool = False) -> Column:
+    """Names of the product categories the text mentions; NULL text mentions none.
+
+    Feed it text lower-cased in a preceding projection (``lowered_input``)
+    when the result is exploded: generators sit outside whole-stage code,
+    where a repeated ``lower`` would be evaluated once per word.
+    """
+    hits = [F.when(text.isNotNull() & any_present(text, words, lowered_input), F.lit(name))
             for name, words in categories.items()]
     return F.filter(F.array(*hits), lambda x: x.isNotNull())
 

@@ -177,9 +177,10 @@ def cross_channel_reposts(posts: DataFrame) -> DataFrame:
 
 def product_mentions_monthly(posts: DataFrame) -> DataFrame:
     """Mentioning messages per channel, month and product category."""
-    rows = posts.select("channel_name", F.date_format("message_date", "yyyy-MM").alias("month"),
-                        "message_date",
-                        F.explode(text.product_categories(F.col("message_text"))).alias("product_name"))
+    rows = (posts.select("channel_name", F.date_format("message_date", "yyyy-MM").alias("month"),
+                         "message_date", F.lower("message_text").alias("_low"))
+            .select("channel_name", "month", "message_date",
+                    F.explode(text.product_categories(F.col("_low"), lowered_input=True)).alias("product_name")))
     return rows.groupBy("channel_name", "month", "product_name").agg(
         F.count(F.lit(1)).alias("mention_count"), F.max("message_date").alias("last_mentioned"))
 
@@ -188,7 +189,9 @@ def keyword_weekly_trend(posts: DataFrame, words=lexicons.MEDICAL_ENTITIES) -> D
     """Messages mentioning each entity word per Monday week, with channel counts."""
     rows = (posts.where(F.col("message_date").isNotNull() & F.col("message_text").isNotNull())
             .select(dates.week_start(F.to_date("message_date")).alias("week_start"), "channel_name",
-                    F.explode(text.words_present(F.col("message_text"), words)).alias("keyword")))
+                    F.lower("message_text").alias("_low"))
+            .select("week_start", "channel_name",
+                    F.explode(text.words_present(F.col("_low"), words, lowered_input=True)).alias("keyword")))
     return rows.groupBy("keyword", "week_start").agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("channel_name").alias("channels"))
 

@@ -69,9 +69,9 @@ def top_products(posts: DataFrame, limit: int = 10) -> DataFrame:
     three-key aggregate (partial per task) counts and collects titles.
     """
     _check_range("limit", limit, 1, 100)
-    mentions = posts.select(
-        F.explode(text.product_categories(F.col("message_text"))).alias("product_name"),
-        "chat_title", "message_date")
+    mentions = (posts.select(F.lower("message_text").alias("_low"), "chat_title", "message_date")
+                .select(F.explode(text.product_categories(F.col("_low"), lowered_input=True)).alias("product_name"),
+                        "chat_title", "message_date"))
     agg = mentions.groupBy("product_name").agg(
         F.count(F.lit(1)).alias("mention_count"),
         F.sort_array(F.collect_set("chat_title")).alias("channels"),
