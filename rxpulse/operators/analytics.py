@@ -112,7 +112,7 @@ def frequent_terms(posts: DataFrame, k: int = 20) -> DataFrame:
 # --- copies ------------------------------------------------------------------------
 
 def near_duplicate_posts(posts: DataFrame, threshold: float = 0.8, min_terms: int = 5,
-                         bands: int = 20, rows_per_band: int = 5) -> DataFrame:
+                         bands: int = 16, rows_per_band: int = 4) -> DataFrame:
     """Cross-channel message pairs whose term sets have Jaccard >= ``threshold``.
 
     Identical term sets are grouped first; distinct sets get MinHash

@@ -93,10 +93,24 @@ def prepare_messages(elements: DataFrame) -> DataFrame:
     )
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Spread whole-file rows over all cores when they arrive in fewer partitions.
+
+    A lake read from a folder already has about one task per file, so it is
+    left alone; a file table packed into a few Parquet row groups would
+    otherwise parse every file in a handful of tasks.
+    """
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores, "file_path")
+    return files
+
+
 def lake_messages(files: DataFrame) -> DataFrame:
     """Prepared messages of the loadable files (``.json``, no '_'/'.' prefix)."""
-    loadable = files.where(lake.is_loadable_name(F.col("file_path")))
-    return prepare_messages(lake.file_elements(loadable.select("file_path", "content")))
+    loadable = spread_files(files.where(lake.is_loadable_name(F.col("file_path"))).select("file_path", "content"))
+    return prepare_messages(lake.file_elements(loadable))
 
 
 def rejected_rows(prepared: DataFrame) -> DataFrame:

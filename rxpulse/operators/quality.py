@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rxpulse.functions import dates, paths
 from rxpulse.functions.numeric import pct
+from rxpulse.operators.loading import spread_files
 from rxpulse.sources import lake
 
 
@@ -128,9 +129,10 @@ def messages_pending_enrichment(posts: DataFrame, enrichment: DataFrame) -> Data
 
 def lake_validation(files: DataFrame, day: date | str | None = None) -> DataFrame:
     """Per '.json' file: valid array?, elements, media with path, missing keys."""
-    rows = files.where(lake.is_json_name(F.col("file_path")))
+    rows = files.where(lake.is_json_name(F.col("file_path"))).select("file_path", "content")
     if day is not None:
         rows = rows.where(paths.grandparent_folder(F.col("file_path")) == F.lit(str(day)))
+    rows = spread_files(rows)
     items = lake.array_items(F.col("content"))
     required = ["message_id", "message_text", "message_date", "channel_name"]
 
