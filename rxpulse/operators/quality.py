@@ -155,7 +155,7 @@ def lake_validation(files: DataFrame, day: date | str | None = None) -> DataFram
     return rows.select(
         "file_path",
         items.isNotNull().alias("is_valid"),
-        F.coalesce(F.size(items).cast("long"), F.lit(0).cast("long")).alias("messages"),
+        F.coalesce(F.when(items.isNotNull(), F.size(items)).cast("long"), F.lit(0).cast("long")).alias("messages"),
         F.coalesce(per_item(media_ok), F.lit(0).cast("long")).alias("with_media_path"),
         F.coalesce(per_item(lacks), F.lit(0).cast("long")).alias("missing_keys"))
 

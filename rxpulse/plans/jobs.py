@@ -140,6 +140,10 @@ def detect_and_upsert(spark: SparkSession, images: DataFrame, stored: DataFrame,
 
 # --- warehouse ------------------------------------------------------------------------
 
+CHANNEL_COLUMNS = ["channel_id", "channel_name", "chat_id", "chat_title", "created_at", "updated_at"]
+DATE_COLUMNS = ["date_id", "year", "month", "day", "day_of_week", "day_of_year", "month_name", "day_name",
+                "is_weekend", "season"]
+
 WAREHOUSE_MODELS = ["stg_telegram_messages", "dim_channels", "dim_dates", "fct_messages",
                     "fct_medical_insights"]
 
@@ -164,7 +168,7 @@ def build_warehouse(spark: SparkSession, posts: DataFrame, enrichment_rows: Data
     channels = models.channel_dimension(staged, run_ts, old_channels)
     if old_channels is not None:
         channels = channels.join(old_channels.select("channel_name"), "channel_name", "left_anti")
-    channels = channels.checkpoint(eager=True)
+    channels = channels.select(*CHANNEL_COLUMNS).checkpoint(eager=True)
     channels.write.mode("append").parquet(channels_path)
     all_channels = spark.read.parquet(channels_path)
 
@@ -172,13 +176,13 @@ def build_warehouse(spark: SparkSession, posts: DataFrame, enrichment_rows: Data
     calendar = models.date_dimension(staged, old_dates)
     if old_dates is not None:
         calendar = calendar.join(old_dates.select("date_id"), "date_id", "left_anti")
-    calendar.checkpoint(eager=True).write.mode("append").parquet(dates_path)
+    calendar.select(*DATE_COLUMNS).checkpoint(eager=True).write.mode("append").parquet(dates_path)
 
     old_facts, facts_path = table("fct_messages")
     facts = models.message_facts(staged, all_channels)
     if old_facts is not None:
         facts = facts.join(old_facts.select("message_id"), "message_id", "left_anti")
-    facts.checkpoint(eager=True).write.mode("append").parquet(facts_path)
+    facts.select(*models.FACT_COLUMNS).checkpoint(eager=True).write.mode("append").parquet(facts_path)
 
     insights = models.medical_insights(posts, enrichment_rows)
     insights.write.mode("overwrite").parquet(f"{root}/fct_medical_insights")

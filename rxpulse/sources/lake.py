@@ -122,4 +122,5 @@ def is_truthy(v: Column) -> Column:
 
 def element_count(content: Column) -> Column:
     """Number of elements of a JSON array text; NULL when not an array."""
-    return F.size(array_items(content))
+    items = array_items(content)
+    return F.when(items.isNotNull(), F.size(items))
