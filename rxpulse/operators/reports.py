@@ -194,12 +194,13 @@ def channel_span(posts: DataFrame) -> DataFrame:
 def value_share(df: DataFrame, column: str, keep_null: bool = True) -> DataFrame:
     """Count and exact percentage of all rows per value of ``column``.
 
-    The denominator is every row, NULLs included, taken from the grouped
-    result (a handful of rows), so the table is scanned once.
+    The denominator is every row, NULLs included, summed over the grouped
+    result (one row per distinct value) with an unpartitioned window, so the
+    table is scanned once.
     """
     grouped = df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
-    total = grouped.agg(F.sum("count").alias("_total"))
-    out = grouped.crossJoin(total).withColumn("percentage", pct(F.col("count"), F.col("_total")))
+    total = F.sum("count").over(Window.partitionBy())
+    out = grouped.withColumn("percentage", pct(F.col("count"), total))
     if not keep_null:
         out = out.where(F.col(column).isNotNull())
     return out.select(column, "count", "percentage")
