@@ -17,6 +17,9 @@ from rxpulse import lexicons
 
 # Maximal runs of Unicode letters or digits.
 TERM_PATTERN = r"[\p{L}\p{N}]+"
+# Runs of Unicode white space: ASCII controls, separators (Zs, Zl, Zp), NEL and
+# the information separators U+001C..U+001F.
+WHITESPACE_RUN = r"[\s\p{Z}\u0085\u001c-\u001f]+"
 
 
 def lowered(text: Column) -> Column:
@@ -95,7 +98,7 @@ def terms(text: Column) -> Column:
 
 def normalized_text(text: Column) -> Column:
     """Lower-cased text with every run of white space made one space, trimmed."""
-    collapsed = F.regexp_replace(F.lower(text), r"[\s\p{Z}\u0085​﻿]+", " ")
+    collapsed = F.regexp_replace(F.lower(text), WHITESPACE_RUN, " ")
     return F.trim(collapsed)
 
 

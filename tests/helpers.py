@@ -14,7 +14,7 @@ TABLES = ["channel_posts", "lake_files", "exported_posts", "collection_attempts"
 
 def norm(v):
     if isinstance(v, Row):
-        return tuple(norm(x) for x in v)
+        return tuple(sorted((k, norm(x)) for k, x in v.asDict(recursive=False).items()))
     if isinstance(v, dict):
         return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):

@@ -2,13 +2,13 @@
 
 import pytest
 
-from rxpulse.plans import inspection, reporting
+from rxpulse.plans import inspection, reporting, runs
 from rxpulse.plans.reference import reference_names, reference_sql
 from tests.helpers import duck_rows, normalized_rows
 
 
 def _query(name):
-    for module in (reporting, inspection):
+    for module in (reporting, inspection, runs):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
