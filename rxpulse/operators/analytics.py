@@ -311,3 +311,58 @@ def image_text_agreement(posts: DataFrame, detections: DataFrame) -> DataFrame:
     return (joined.select(image_medical.alias("image_medical"),
                           (F.size(text.medical_entities(F.col("message_text"))) > 0).alias("text_medical"))
             .groupBy("image_medical", "text_medical").agg(F.count(F.lit(1)).alias("messages")))
+
+
+# --- monitoring of the enrichment and collection --------------------------------------
+
+def enrichment_drift(posts: DataFrame, enrichment_rows: DataFrame) -> DataFrame:
+    """Per channel: stored enrichment rows that disagree with today's text rules.
+
+    Each stored row is compared with the rules applied to its message's
+    current text: entity list, sentiment (to a tenth) and urgency.  Rows
+    pointing at no loaded message are left out.  A high ``any_mismatch``
+    says a channel's stored enrichment is stale and worth re-running.
+    """
+    t = F.col("message_text")
+    current = posts.select(F.col("id").alias("raw_message_id"), "channel_name",
+                           text.medical_entities(t).alias("_e"), text.sentiment_score(t).alias("_s"),
+                           text.urgency_level(t).alias("_u"))
+    stored = enrichment_rows.select("raw_message_id", "medical_entities", "sentiment_score", "urgency_level")
+    joined = stored.join(current, "raw_message_id")
+    entity = ~F.col("medical_entities").eqNullSafe(F.col("_e"))
+    sentiment = ~F.round(F.col("sentiment_score"), 1).eqNullSafe(F.round(F.col("_s"), 1))
+    urgency = ~F.col("urgency_level").eqNullSafe(F.col("_u"))
+    return joined.groupBy("channel_name").agg(
+        F.count(F.lit(1)).alias("enriched_rows"),
+        F.count_if(entity).alias("entity_mismatch"),
+        F.count_if(sentiment).alias("sentiment_mismatch"),
+        F.count_if(urgency).alias("urgency_mismatch"),
+        F.count_if(entity | sentiment | urgency).alias("any_mismatch"))
+
+
+def channel_growth_monthly(posts: DataFrame) -> DataFrame:
+    """Per month: messages, channels posting and channels seen for the first time.
+
+    A channel's first month comes from a per-channel aggregate (one row per
+    channel), joined back to the per-(month, channel) counts.
+    """
+    dated = posts.where(F.col("message_date").isNotNull()).select(
+        "channel_name", F.date_format("message_date", "yyyy-MM").alias("month"))
+    per_channel_month = dated.groupBy("month", "channel_name").agg(F.count(F.lit(1)).alias("_n"))
+    first_month = (dated.where(F.col("channel_name").isNotNull()).groupBy("channel_name")
+                   .agg(F.min("month").alias("_first")))
+    joined = per_channel_month.join(first_month, "channel_name", "left")
+    return joined.groupBy("month").agg(
+        F.sum("_n").cast("long").alias("messages"),
+        F.count_distinct("channel_name").alias("active_channels"),
+        F.count_if(F.col("_first") == F.col("month")).alias("new_channels"))
+
+
+def detection_class_trend(detections: DataFrame) -> DataFrame:
+    """Per processing month and class: detected boxes and images holding the class."""
+    boxes = (detections.where(F.col("processed_at").isNotNull())
+             .select("id", F.date_format("processed_at", "yyyy-MM").alias("month"),
+                     F.explode("detection_results").alias("b"))
+             .select("id", "month", F.coalesce(F.col("b.class_name"), F.lit("unknown")).alias("class_name")))
+    return boxes.groupBy("month", "class_name").agg(
+        F.count(F.lit(1)).alias("boxes"), F.count_distinct("id").alias("images"))

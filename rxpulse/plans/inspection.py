@@ -166,3 +166,15 @@ def channel_title_history(spark: SparkSession, root: str) -> DataFrame:
 
 def forward_sources(spark: SparkSession, root: str) -> DataFrame:
     return analytics.forward_sources(_posts(spark, root))
+
+
+def enrichment_drift(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.enrichment_drift(_posts(spark, root), read_table(spark, root, ENRICHMENT))
+
+
+def channel_growth_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.channel_growth_monthly(_posts(spark, root))
+
+
+def detection_class_trend(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.detection_class_trend(read_table(spark, root, DETECTIONS))
