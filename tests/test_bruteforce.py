@@ -17,6 +17,11 @@ from rxpulse import lexicons
 from rxpulse.plans import inspection
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
 def posts(spark, sf001):
     return spark.read.parquet(f"{sf001}/channel_posts.parquet").collect()
