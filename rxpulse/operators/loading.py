@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxpulse.functions import dates
+from rxpulse.operators.joins import broadcast_if_small
 from rxpulse.operators.keys import assign_sequential_ids, first_per_key, max_value
 from rxpulse.sources import lake
 
@@ -26,6 +27,10 @@ LOADED_COLUMNS = [
     "channel_name", "raw_data", "created_at",
 ]
 
+# Largest number of distinct batch keys shipped to every executor to probe
+# the stored table; larger batches use a shuffled anti-join instead.
+MAX_BATCH_KEYS_BROADCAST = 20_000_000
+
 INTEGER_KEYS = ["message_id", "chat_id", "sender_id", "reply_to_msg_id"]
 BOOLEAN_KEYS = ["has_media"]
 # Column width limits of the loaded table, in characters.
@@ -130,15 +135,22 @@ def new_messages(existing: DataFrame, prepared: DataFrame,
                  keys: Sequence[str] = ("message_id",)) -> DataFrame:
     """Storable messages whose key is neither stored nor earlier in the batch.
 
-    The batch is deduplicated by aggregate (first by ``(file_path, position)``)
-    and then anti-joined with the stored keys; both shuffle on the key only.
-    NULL key parts compare equal.
+    The batch is deduplicated by aggregate (first by ``(file_path, position)``).
+    Then the batch's distinct keys, when small enough, are broadcast and the
+    stored table is semi-joined against them: the stored side is only
+    scanned (key columns) and probed, never shuffled, and only the few keys
+    found come back to be anti-joined.  A batch too large to broadcast falls
+    back to a shuffled anti-join.  NULL key parts compare equal.
     """
     keys = list(keys)
     valid = prepared.where(F.size("reasons") == 0).drop("reasons")
     firsts = first_per_key(valid, keys, ["file_path", "position"])
-    stored = existing.select(*keys).distinct() if len(keys) > 1 else existing.select(*keys)
-    return firsts.alias("b").join(stored.alias("s"), _key_match(keys, "b", "s"), "left_anti")
+    batch_keys = broadcast_if_small(firsts.select(*keys).distinct(), MAX_BATCH_KEYS_BROADCAST)
+    stored = existing.select(*keys)
+    known = stored.alias("s").join(batch_keys.alias("k"), _key_match(keys, "s", "k"), "left_semi")
+    if len(keys) > 1:
+        known = known.distinct()
+    return firsts.alias("b").join(known.alias("s"), _key_match(keys, "b", "s"), "left_anti")
 
 
 def insert_new_messages(existing: DataFrame, prepared: DataFrame, run_ts: datetime,
