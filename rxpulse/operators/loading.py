@@ -203,7 +203,10 @@ def upsert_by_key(existing: DataFrame, batch: DataFrame, key: str, replace: Sequ
     The batch must have one row per key.
     """
     ts = F.lit(run_ts).cast("timestamp_ntz")
-    b = batch.select(key, *replace, *keep)
+    # A run's batch (the newest messages, one run's images) is small next to
+    # the stored table: broadcast it after a size check so the stored table
+    # is only scanned, never shuffled, both to update rows and to find keys.
+    b = broadcast_if_small(batch.select(key, *replace, *keep), MAX_BATCH_KEYS_BROADCAST)
     e = existing.alias("e")
     joined = e.join(b.alias("b"), F.col(f"e.{key}") == F.col(f"b.{key}"), "left")
     matched = F.col(f"b.{key}").isNotNull()
@@ -212,5 +215,6 @@ def upsert_by_key(existing: DataFrame, batch: DataFrame, key: str, replace: Sequ
          else F.when(matched, ts).otherwise(F.col("e.processed_at")) if c == "processed_at"
          else F.col(f"e.{c}")).alias(c)
         for c in existing.columns])
-    new_keys = b.join(existing.select(key).distinct(), key, "left_anti")
+    known = existing.select(key).join(b.select(key), key, "left_semi").distinct()
+    new_keys = b.join(known, key, "left_anti")
     return updated, new_keys

@@ -68,3 +68,13 @@ def test_reports_stay_in_the_jvm(spark, sf001, name):
 def test_analyses_stay_in_the_jvm(spark, sf001, name):
     plan = plan_text(getattr(inspection, name)(spark, sf001))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_new_batch_probes_stored_keys_without_shuffling_them(spark, sf001):
+    from rxpulse.operators import loading
+    files = spark.read.parquet(f"{sf001}/lake_files.parquet")
+    posts = spark.read.parquet(f"{sf001}/channel_posts.parquet")
+    plan = plan_text(loading.new_messages(posts, loading.lake_messages(files)))
+    assert "LeftSemi, BuildRight" in plan
+    stored_scan = [line for line in plan.split("\n") if "channel_posts.parquet" in line]
+    assert stored_scan and all("ReadSchema: struct<message_id:bigint>" in line for line in stored_scan)
