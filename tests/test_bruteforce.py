@@ -237,3 +237,50 @@ def test_image_scores_match_python(spark, sf001):
         score = sum(scores) / len(scores) if scores else 0.0
         assert rel[r["id"]]["medical_score"] == pytest.approx(score)
         assert rel[r["id"]]["is_medical_content"] == (score > 0.5)
+
+
+def _python_iso(text):
+    import datetime as dt
+    if not isinstance(text, str) or not re.match(r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?"
+                                                 r"(Z|[+-]\d{2}(:?\d{2})?)?$", text.strip()):
+        return None
+    try:
+        value = dt.datetime.fromisoformat(text.strip())
+    except ValueError:
+        return None
+    if value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return value
+
+
+def test_batch_load_matches_python(spark, sf001, lake, posts, tmp_path):
+    import datetime as dt
+    from rxpulse.plans import runs
+    run_ts = dt.datetime(2026, 1, 10)
+    rejected = {(r["file_path"], r["position"]) for r in inspection.lake_row_rejects(spark, sf001).collect()}
+    stored = {p["message_id"] for p in posts}
+    next_id = max(p["id"] for p in posts)
+    want = {}
+    for f in sorted(lake, key=lambda f: f["file_path"]):
+        if not _loadable(f["file_path"]):
+            continue
+        for pos, m in enumerate(_array(f["content"]) or []):
+            if (f["file_path"], pos) in rejected or m["message_id"] in stored or m["message_id"] in want:
+                continue
+            next_id += 1
+            forward = m.get("forward_from")
+            want[m["message_id"]] = (
+                next_id, m.get("chat_id"), m.get("chat_title"), m.get("sender_id"), m.get("message_text"),
+                _python_iso(m.get("message_date")), m.get("has_media"), m.get("media_path"),
+                (forward if isinstance(forward, str) else json.dumps(forward)) if forward else None,
+                _python_iso(m.get("scraped_at")), m.get("channel_name"), m)
+    table = runs.lake_batch_load(spark, sf001, run_ts, out=str(tmp_path)).collect()
+    new = {r["message_id"]: r for r in table if r["created_at"] == run_ts}
+    assert len(table) == len(posts) + len(want)
+    assert set(new) == set(want)
+    for mid, w in want.items():
+        r = new[mid]
+        got = (r["id"], r["chat_id"], r["chat_title"], r["sender_id"], r["message_text"], r["message_date"],
+               r["has_media"], r["media_path"], r["forward_from"], r["scraped_at"], r["channel_name"])
+        assert got == w[:-1], mid
+        assert json.loads(r["raw_data"]) == w[-1]
