@@ -39,19 +39,15 @@ def null_counts(posts: DataFrame) -> DataFrame:
     ``fct_messages.channel_id`` is NULL exactly when ``channel_name`` is, so
     it is counted from the same scan without building the fact table.
     """
-    agg = posts.agg(
-        F.count_if(F.col("id").isNull()).alias("id"),
-        F.count_if(F.col("message_id").isNull()).alias("message_id"),
-        F.count_if(F.col("channel_name").isNull()).alias("channel_name"))
     checks = [("channel_posts", "id", "id"), ("channel_posts", "message_id", "message_id"),
               ("channel_posts", "channel_name", "channel_name"),
               ("fct_messages", "channel_id", "channel_name")]
+    agg = posts.agg(*[F.count_if(F.col(source).isNull()).alias(f"_{i}") for i, (_, _, source) in enumerate(checks)])
     rows = F.array(*[
         F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                 F.col(source).cast("long").alias("null_count"))
-        for table, column, source in checks])
-    return (agg.select(F.inline(rows))
-            .withColumn("passed", F.col("null_count") == 0))
+                 F.col(f"_{i}").cast("long").alias("null_count"))
+        for i, (table, column, _) in enumerate(checks)])
+    return agg.select(F.inline(rows)).withColumn("passed", F.col("null_count") == 0)
 
 
 def messages_without_channel(staged: DataFrame) -> DataFrame:
@@ -243,3 +239,11 @@ def lake_message_edits(prepared: DataFrame) -> DataFrame:
         F.max("file_path").alias("last_file"),
         F.min_by("channel_name", order).alias("channel_name"))
         .where(F.col("versions") >= 2))
+
+
+def check_not_null(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
+    """NULL count and pass flag for each of ``columns``, in one scan."""
+    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    rows = F.array(*[F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
+                              F.col(c).cast("long").alias("null_count")) for c in columns])
+    return agg.select(F.inline(rows)).withColumn("passed", F.col("null_count") == 0)

@@ -142,3 +142,24 @@ def pending_images(images: DataFrame, detections: DataFrame) -> DataFrame:
               .when(F.col("modified_at") > F.col("_last"), F.lit("changed")))
     return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()) \
         .select("path", "message_id", "reason")
+
+
+MEDICAL_ANALYSIS_FIELDS = ("medical_score", "medical_objects", "is_medical_content")
+
+
+def enrich_images(images: DataFrame, detector_factory: Callable[[], Callable[[bytes], list]],
+                  run_ts, threshold: float = 0.5) -> DataFrame:
+    """Detect objects in each image file and attach its medical analysis.
+
+    Gives ``image_path, detection_results, medical_analysis, processed_at``
+    (plus the per-image ``error``), where ``medical_analysis`` holds the
+    weighted score, the weighted objects and the medical flag.
+    """
+    found = detect_objects(images, detector_factory, threshold)
+    objects = medical_objects(F.col("detection_results"))
+    score = medical_score(objects)
+    return found.select(
+        F.col("path").alias("image_path"), "detection_results",
+        F.struct(score.alias("medical_score"), objects.alias("medical_objects"),
+                 (score > 0.5).alias("is_medical_content")).alias("medical_analysis"),
+        F.lit(run_ts).cast("timestamp_ntz").alias("processed_at"), "error")

@@ -35,3 +35,17 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists"
     path = table_path(root, name)
     df.write.mode(mode).parquet(path)
     return path
+
+
+def materialize(df: DataFrame, name: str, kind: str, root: str | None = None) -> DataFrame:
+    """Publish a model: ``view`` registers a temporary view, ``table`` writes
+    Parquet below ``root`` (replacing it) and returns the written table."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    if kind == "table":
+        if root is None:
+            raise ValueError("a table needs a root folder")
+        path = write_table(df, root, name, mode="overwrite")
+        return df.sparkSession.read.parquet(path)
+    raise ValueError(f"kind must be 'view' or 'table', got {kind!r}")

@@ -70,13 +70,18 @@ COUNT_SCHEMA = "channel_name string, day date, new_messages long"
 
 def _batch_writer(spark: SparkSession, base: DataFrame, paths: StreamPaths, run_ts: datetime,
                   keys: tuple[str, ...]):
+    # The base table does not change while the stream runs: take its largest
+    # id once instead of scanning it in every micro-batch.
+    base_max = max_value(base, "id")
+
     def handle(files: DataFrame, batch_id: int) -> None:
         others = _read_batches(spark, paths.appended, LOADED_SCHEMA).where(F.col("batch") != batch_id)
         existing = base.select(*loading.LOADED_COLUMNS).unionByName(others.drop("batch"))
+        start = max(base_max, max_value(others, "id"))
         prepared = loading.lake_messages(files).checkpoint(eager=True)
         loading.rejected_rows(prepared).write.mode("overwrite").parquet(f"{paths.quarantine}/batch={batch_id}")
         fresh = loading.new_messages(existing, prepared, keys)
-        numbered = assign_sequential_ids(fresh, ["file_path", "position"], max_value(existing, "id"))
+        numbered = assign_sequential_ids(fresh, ["file_path", "position"], start)
         rows = numbered.withColumn("created_at", F.lit(run_ts).cast("timestamp_ntz")) \
             .select(*loading.LOADED_COLUMNS)
         rows.write.mode("overwrite").parquet(f"{paths.appended}/batch={batch_id}")

@@ -151,3 +151,34 @@ def test_channel_dimension_keeps_existing_numbers(spark):
     old = models.channel_dimension(staged.where("channel_name = 'b'"), RUN)
     both = {r["channel_name"]: r["channel_id"] for r in models.channel_dimension(staged, RUN, old).collect()}
     assert both == {"b": 1, "a": 2, "c": 3}
+
+
+def test_generic_not_null_check_and_materialize(spark, tmp_path):
+    from rxpulse.sources.tables import materialize
+    df = spark.createDataFrame([(1, None), (None, "x"), (3, "y")], "a long, b string")
+    rows = {r["column_name"]: (r["null_count"], r["passed"]) for r in quality.check_not_null(df, "t", ["a", "b"]).collect()}
+    assert rows == {"a": (1, False), "b": (1, False)}
+    assert materialize(df, "tmp_view_for_test", "view").count() == 3
+    assert spark.table("tmp_view_for_test").count() == 3
+    assert materialize(df, "t", "table", str(tmp_path)).count() == 3
+
+
+def test_enrich_images_isolates_failures(spark):
+    from rxpulse.operators import vision
+
+    def factory():
+        # Made-up detector: fails on empty bytes, else one bottle and one car.
+        def detect(data):
+            if not data:
+                raise ValueError("empty")
+            return [([0.0, 0.0, 1.0, 1.0], 0.9, 39, "bottle"), ([0.0, 0.0, 1.0, 1.0], 0.99, 2, "car"),
+                    ([0.0, 0.0, 1.0, 1.0], 0.2, 0, "person")]
+        return detect
+
+    images = spark.createDataFrame([("a/1.jpg", bytearray(b"\xff\xd8x")), ("a/2.jpg", bytearray(b""))],
+                                   "path string, content binary")
+    got = {r["image_path"]: r for r in vision.enrich_images(images, factory, RUN).collect()}
+    assert [b["class_name"] for b in got["a/1.jpg"]["detection_results"]] == ["bottle", "car"]
+    assert got["a/1.jpg"]["medical_analysis"]["medical_score"] == 0.9 * 0.8
+    assert got["a/1.jpg"]["medical_analysis"]["is_medical_content"] is True
+    assert got["a/2.jpg"]["detection_results"] == [] and "empty" in got["a/2.jpg"]["error"]
