@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxpulse.operators import analytics, loading, models, quality, vision
 from rxpulse.plans.reporting import DEFAULT_RUN_TS
+from rxpulse.session import shared_dir
 from rxpulse.sources.tables import (COLLECTION_ATTEMPTS, DETECTIONS, ENRICHMENT, IMAGE_FILES,
                                     LAKE_FILES, POSTS, read_table)
 
@@ -82,7 +83,9 @@ def lake_message_edits(spark: SparkSession, root: str) -> DataFrame:
 def load_report(spark: SparkSession, root: str) -> DataFrame:
     """Per-file inserted / skipped counts of a batch load of the lake."""
     files = read_table(spark, root, LAKE_FILES)
-    prepared = loading.lake_messages(files)
+    shared_dir(spark)
+    # Parsed once and checkpointed: the report reads it in three branches.
+    prepared = loading.lake_messages(files).checkpoint(eager=True)
     inserted = loading.new_messages(_posts(spark, root), prepared)
     return loading.load_report(files, prepared, inserted)
 

@@ -253,29 +253,36 @@ def _python_iso(text):
     return value
 
 
-def test_batch_load_matches_python(spark, sf001, lake, posts, tmp_path):
+@pytest.mark.parametrize("by_channel", [False, True])
+def test_batch_load_matches_python(spark, sf001, lake, posts, tmp_path, by_channel):
     import datetime as dt
     from rxpulse.plans import runs
     run_ts = dt.datetime(2026, 1, 10)
     rejected = {(r["file_path"], r["position"]) for r in inspection.lake_row_rejects(spark, sf001).collect()}
-    stored = {p["message_id"] for p in posts}
+
+    def key(m):
+        channel = m.get("channel_name") if isinstance(m, dict) else m["channel_name"]
+        return (channel, m["message_id"]) if by_channel else m["message_id"]
+
+    stored = {key(p) for p in posts}
     next_id = max(p["id"] for p in posts)
     want = {}
     for f in sorted(lake, key=lambda f: f["file_path"]):
         if not _loadable(f["file_path"]):
             continue
         for pos, m in enumerate(_array(f["content"]) or []):
-            if (f["file_path"], pos) in rejected or m["message_id"] in stored or m["message_id"] in want:
+            if (f["file_path"], pos) in rejected or key(m) in stored or key(m) in want:
                 continue
             next_id += 1
             forward = m.get("forward_from")
-            want[m["message_id"]] = (
+            want[key(m)] = (
                 next_id, m.get("chat_id"), m.get("chat_title"), m.get("sender_id"), m.get("message_text"),
                 _python_iso(m.get("message_date")), m.get("has_media"), m.get("media_path"),
                 (forward if isinstance(forward, str) else json.dumps(forward)) if forward else None,
                 _python_iso(m.get("scraped_at")), m.get("channel_name"), m)
-    table = runs.lake_batch_load(spark, sf001, run_ts, out=str(tmp_path)).collect()
-    new = {r["message_id"]: r for r in table if r["created_at"] == run_ts}
+    load = runs.insert_new_messages_by_channel if by_channel else runs.lake_batch_load
+    table = load(spark, sf001, run_ts, out=str(tmp_path)).collect()
+    new = {key(r): r for r in table if r["created_at"] == run_ts}
     assert len(table) == len(posts) + len(want)
     assert set(new) == set(want)
     for mid, w in want.items():
