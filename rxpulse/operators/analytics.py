@@ -56,23 +56,38 @@ def reply_threads(posts: DataFrame, max_rounds: int | None = None) -> DataFrame:
         F.when(F.col("parent_message_id").isNull(), 0).otherwise(1).cast("long").alias("dist"),
         F.col("parent_message_id").isNull().alias("done"))
     state = state.checkpoint(eager=True)
-    pending = state.where(~F.col("done")).count()
+    # Each round joins only unresolved nodes: resolved ones (all replies of a
+    # hot thread after a round or two) drop out of the probe side.  Resolved
+    # rows are kept as a list of checkpointed pieces, never rewritten.
+    resolved_parts = [state.where(F.col("done"))]
+    pending = state.where(~F.col("done")).checkpoint(eager=True)
+    pending_count = pending.count()
+
+    def union(parts):
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
     for _ in range(rounds):
-        if pending == 0:
+        if pending_count == 0:
             break
-        hop = state.select(F.col("message_id").alias("ptr"), F.col("ptr").alias("ptr2"),
-                           F.col("dist").alias("dist2"), F.col("done").alias("done2"))
-        state = (state.join(hop, "ptr", "left")
-                 .select("message_id",
-                         F.when(F.col("done"), F.col("ptr")).otherwise(F.col("ptr2")).alias("ptr"),
-                         F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("dist2")).alias("dist"),
-                         F.when(F.col("done"), F.lit(True)).otherwise(F.col("done2")).alias("done"))
-                 .checkpoint(eager=True))
-        still = state.where(~F.col("done")).count()
-        if still == pending:
+        hop = union(resolved_parts + [pending]).select(
+            F.col("message_id").alias("ptr"), F.col("ptr").alias("ptr2"),
+            F.col("dist").alias("dist2"), F.col("done").alias("done2"))
+        stepped = (pending.join(hop, "ptr", "left")
+                   .select("message_id", F.col("ptr2").alias("ptr"),
+                           (F.col("dist") + F.col("dist2")).alias("dist"),
+                           F.coalesce(F.col("done2"), F.lit(False)).alias("done"))
+                   .checkpoint(eager=True))
+        resolved_parts.append(stepped.where(F.col("done")))
+        pending = stepped.where(~F.col("done"))
+        still = pending.count()
+        if still == pending_count:
             # Chains always shrink; what remains lies on or leads into a cycle.
             break
-        pending = still
+        pending_count = still
+    state = union(resolved_parts + [pending])
     resolved = state.select("message_id", F.when(F.col("done"), F.col("ptr")).alias("root_message_id"),
                             F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"))
     sizes = (resolved.where(F.col("root_message_id").isNotNull())

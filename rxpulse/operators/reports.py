@@ -54,11 +54,16 @@ def top_channels(posts: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def _top_titles_array(counts: DataFrame, n: int, title_field: str) -> DataFrame:
-    """One row holding the ``n`` largest title groups as an array of structs."""
+    """One row holding the ``n`` largest title groups as an array of structs.
+
+    The ``n`` groups are picked with a distributed top-k first, so only
+    ``n`` rows reach the final single-row aggregate.
+    """
+    top = counts.orderBy(F.col("message_count").desc(), F.col("chat_title").asc_nulls_first()).limit(n)
     ordered = F.sort_array(F.collect_list(F.struct(
         (-F.col("message_count")).alias("k"), F.col("chat_title").alias("t"),
         F.col("message_count").alias("c"))))
-    return counts.agg(F.transform(F.slice(ordered, 1, n), lambda s: F.struct(
+    return top.agg(F.transform(ordered, lambda s: F.struct(
         s["t"].alias(title_field), s["c"].alias("message_count"))).alias("top_channels"))
 
 
