@@ -29,7 +29,10 @@ FILE_COLUMNS = ["file_path", "modified_at", "size_bytes", "content"]
 def read_lake_dir(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root`` as one row: path, modification time, size, text.
 
-    Zero-byte files yield no row, as Spark's whole-text reader skips them.
+    Zero-byte files yield no row, as Spark's whole-text reader skips them,
+    and Spark's file listing skips names starting with '_' or '.' (which the
+    loader would skip anyway); file-level checks over a folder therefore do
+    not see those files.
     """
     raw = (spark.read.format("text").option("wholetext", True)
            .option("recursiveFileLookup", True).load(root))
