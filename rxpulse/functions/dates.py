@@ -97,3 +97,13 @@ def start_of_day(day) -> Column:
     """Midnight (UTC) at the start of a date literal or column."""
     col = day if isinstance(day, Column) else F.lit(day)
     return col.cast("date").cast("timestamp_ntz")
+
+
+def ntz_literal(value) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal for a naive (UTC) datetime, independent of
+    the session and machine time zones."""
+    if isinstance(value, str):
+        text = value
+    else:
+        text = value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.lit(text).cast("timestamp_ntz")

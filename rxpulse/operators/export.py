@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxpulse import lexicons
-from rxpulse.functions import paths
+from rxpulse.functions import dates, paths
 from rxpulse.operators.analytics import top_per_group
 
 
@@ -55,5 +55,5 @@ def normalize_posts(posts: DataFrame, run_ts: datetime) -> DataFrame:
                                        F.col("id"))).alias("media_path"),
                 "reply_to_msg_id",
                 F.col("forward.from_id").alias("forward_from"),
-                F.lit(run_ts).cast("timestamp_ntz").alias("scraped_at"),
+                dates.ntz_literal(run_ts).alias("scraped_at"),
                 channel.alias("channel_name")))

@@ -164,7 +164,7 @@ def insert_new_messages(existing: DataFrame, prepared: DataFrame, run_ts: dateti
     fresh = new_messages(existing, prepared, keys)
     start = max_value(existing, "id")
     numbered = assign_sequential_ids(fresh, ["file_path", "position"], start)
-    return numbered.withColumn("created_at", F.lit(run_ts).cast("timestamp_ntz"))
+    return numbered.withColumn("created_at", dates.ntz_literal(run_ts))
 
 
 def load_report(files: DataFrame, prepared: DataFrame, inserted: DataFrame) -> DataFrame:
@@ -202,7 +202,7 @@ def upsert_by_key(existing: DataFrame, batch: DataFrame, key: str, replace: Sequ
     is absent from ``existing``, for the caller to number and append.
     The batch must have one row per key.
     """
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = dates.ntz_literal(run_ts)
     # A run's batch (the newest messages, one run's images) is small next to
     # the stored table: broadcast it after a size check so the stored table
     # is only scanned, never shuffled, both to update rows and to find keys.

@@ -98,7 +98,7 @@ def channel_dimension(staged: DataFrame, run_ts: datetime,
               .select("channel_name", "f.chat_id", "f.chat_title"))
     if existing is not None:
         firsts = firsts.join(existing.select("channel_name"), "channel_name", "left_anti")
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = dates.ntz_literal(run_ts)
     new_rows = (_next_numbers(firsts, "channel_name", existing, "channel_id")
                 .select("channel_id", "channel_name", "chat_id", "chat_title",
                         ts.alias("created_at"), ts.alias("updated_at")))

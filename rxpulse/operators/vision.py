@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxpulse import lexicons
-from rxpulse.functions import paths
+from rxpulse.functions import dates, paths
 
 BOX_TYPE = "array<struct<bbox:array<double>,confidence:double,class_id:int,class_name:string>>"
 
@@ -162,4 +162,4 @@ def enrich_images(images: DataFrame, detector_factory: Callable[[], Callable[[by
         F.col("path").alias("image_path"), "detection_results",
         F.struct(score.alias("medical_score"), objects.alias("medical_objects"),
                  (score > 0.5).alias("is_medical_content")).alias("medical_analysis"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("processed_at"), "error")
+        dates.ntz_literal(run_ts).alias("processed_at"), "error")

@@ -16,6 +16,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxpulse.functions import dates
+
 from rxpulse.operators import enrichment, export, loading, models, quality, vision
 from rxpulse.operators.keys import assign_sequential_ids, max_value
 from rxpulse.session import shared_dir
@@ -91,7 +93,7 @@ def enrich_and_upsert(posts: DataFrame, stored: DataFrame, run_ts: datetime,
                                               "raw_message_id", replace, run_ts)
     numbered = assign_sequential_ids(new_keys, ["raw_message_id"], max_value(stored, "id"))
     fresh = numbered.select("id", "raw_message_id", *replace,
-                            F.lit(run_ts).cast("timestamp_ntz").alias("processed_at"))
+                            dates.ntz_literal(run_ts).alias("processed_at"))
     return updated.unionByName(fresh), tagged
 
 
@@ -134,7 +136,7 @@ def detect_and_upsert(spark: SparkSession, images: DataFrame, stored: DataFrame,
                                               ["detection_results"], run_ts, keep=["image_path"])
     numbered = assign_sequential_ids(new_keys, ["message_id"], max_value(stored, "id"))
     fresh = numbered.select("id", "message_id", "image_path", "detection_results",
-                            F.lit(run_ts).cast("timestamp_ntz").alias("processed_at"))
+                            dates.ntz_literal(run_ts).alias("processed_at"))
     return DetectionResult(updated.unionByName(fresh), skipped, errors, found.count())
 
 

@@ -13,10 +13,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxpulse.operators import export
+from rxpulse.functions import dates
+from rxpulse.operators import export, models
 from rxpulse.plans import jobs
 from rxpulse.plans.reporting import DEFAULT_RUN_TS
 from rxpulse.session import scratch_path
+from rxpulse.sources import jdbc
 from rxpulse.sources.tables import (DETECTIONS, ENRICHMENT, EXPORTED_POSTS, IMAGE_FILES, LAKE_FILES,
                                     POSTS, read_table)
 
@@ -104,11 +106,6 @@ def warehouse_table_copy(spark: SparkSession, root: str, url: str | None = None,
     Without ``url`` an in-process Derby database is used, which no other
     process can reach.
     """
-    from pyspark.sql import functions as F
-
-    from rxpulse.operators import models
-    from rxpulse.sources import jdbc
-
     url = url or f"jdbc:derby:memory:{scratch_path(spark, 'jdbc').rsplit('/', 1)[-1]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url.startswith("jdbc:derby") else {}
     posts = read_table(spark, root, POSTS)
@@ -127,4 +124,4 @@ def warehouse_table_copy(spark: SparkSession, root: str, url: str | None = None,
         row = spark.createDataFrame([(name.lower(), sent.count(), back.count(), missing == 0)],
                                     "table_name string, rows_sent long, rows_read long, round_trip_exact boolean")
         out = row if out is None else out.unionByName(row)
-    return out.withColumn("copied_at", F.lit(run_ts).cast("timestamp_ntz"))
+    return out.withColumn("copied_at", dates.ntz_literal(run_ts))

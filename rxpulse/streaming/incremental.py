@@ -22,7 +22,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxpulse.functions import text
+from rxpulse.functions import dates, text
 from rxpulse.operators import loading
 from rxpulse.operators.keys import assign_sequential_ids, max_value
 from rxpulse.session import shared_dir
@@ -82,7 +82,7 @@ def _batch_writer(spark: SparkSession, base: DataFrame, paths: StreamPaths, run_
         loading.rejected_rows(prepared).write.mode("overwrite").parquet(f"{paths.quarantine}/batch={batch_id}")
         fresh = loading.new_messages(existing, prepared, keys)
         numbered = assign_sequential_ids(fresh, ["file_path", "position"], start)
-        rows = numbered.withColumn("created_at", F.lit(run_ts).cast("timestamp_ntz")) \
+        rows = numbered.withColumn("created_at", dates.ntz_literal(run_ts)) \
             .select(*loading.LOADED_COLUMNS)
         rows.write.mode("overwrite").parquet(f"{paths.appended}/batch={batch_id}")
         written = spark.read.parquet(f"{paths.appended}/batch={batch_id}")
