@@ -34,12 +34,12 @@ def words_present(text: Column, words: Sequence[str], lowered_input: bool = Fals
     """
     low = F.coalesce(text, F.lit("")) if lowered_input else lowered(text)
     hits = [F.when(low.contains(w), F.lit(w)) for w in words]
-    return F.filter(F.array(*hits), lambda x: x.isNotNull())
+    return F.array_compact(F.array(*hits))
 
 
-def count_present(text: Column, words: Sequence[str]) -> Column:
+def count_present(text: Column, words: Sequence[str], lowered_input: bool = False) -> Column:
     """How many distinct words of ``words`` occur in ``text``."""
-    low = lowered(text)
+    low = F.coalesce(text, F.lit("")) if lowered_input else lowered(text)
     total = F.lit(0)
     for w in dict.fromkeys(words):
         total = total + F.when(low.contains(w), 1).otherwise(0)
@@ -55,25 +55,29 @@ def any_present(text: Column, words: Sequence[str], lowered_input: bool = False)
     return cond
 
 
-def medical_entities(text: Column, words: Sequence[str] = lexicons.MEDICAL_ENTITIES) -> Column:
+def medical_entities(text: Column, words: Sequence[str] = lexicons.MEDICAL_ENTITIES,
+                     lowered_input: bool = False) -> Column:
     """Entity words present in the text, in list order."""
-    return words_present(text, words)
+    return words_present(text, words, lowered_input)
 
 
 def sentiment_score(text: Column,
                     positive: Sequence[str] = lexicons.POSITIVE_WORDS,
-                    negative: Sequence[str] = lexicons.NEGATIVE_WORDS) -> Column:
+                    negative: Sequence[str] = lexicons.NEGATIVE_WORDS,
+                    lowered_input: bool = False) -> Column:
     """0.1 x (positive words present - negative words present), in [-1, 1]."""
-    raw = (count_present(text, positive) - count_present(text, negative)) / F.lit(10.0)
+    raw = (count_present(text, positive, lowered_input)
+           - count_present(text, negative, lowered_input)) / F.lit(10.0)
     return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
 
 
 def urgency_level(text: Column,
                   high: Sequence[str] = lexicons.HIGH_URGENCY_WORDS,
-                  medium: Sequence[str] = lexicons.MEDIUM_URGENCY_WORDS) -> Column:
+                  medium: Sequence[str] = lexicons.MEDIUM_URGENCY_WORDS,
+                  lowered_input: bool = False) -> Column:
     """'high' if any high word occurs, else 'medium' for a medium word, else 'normal'."""
-    return (F.when(any_present(text, high), F.lit("high"))
-            .when(any_present(text, medium), F.lit("medium"))
+    return (F.when(any_present(text, high, lowered_input), F.lit("high"))
+            .when(any_present(text, medium, lowered_input), F.lit("medium"))
             .otherwise(F.lit("normal")))
 
 
@@ -88,7 +92,7 @@ def product_categories(text: Column,
     """
     hits = [F.when(text.isNotNull() & any_present(text, words, lowered_input), F.lit(name))
             for name, words in categories.items()]
-    return F.filter(F.array(*hits), lambda x: x.isNotNull())
+    return F.array_compact(F.array(*hits))
 
 
 def terms(text: Column) -> Column:

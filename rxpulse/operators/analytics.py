@@ -213,8 +213,10 @@ def keyword_weekly_trend(posts: DataFrame, words=lexicons.MEDICAL_ENTITIES) -> D
 
 def channel_urgency_profile(posts: DataFrame) -> DataFrame:
     """Urgency tiers and mean keyword sentiment per channel by the text rules."""
-    t = F.col("message_text")
-    rows = posts.select("channel_name", text.urgency_level(t).alias("u"), text.sentiment_score(t).alias("s"))
+    low = F.col("_low")
+    rows = (posts.select("channel_name", text.lowered(F.col("message_text")).alias("_low"))
+            .select("channel_name", text.urgency_level(low, lowered_input=True).alias("u"),
+                    text.sentiment_score(low, lowered_input=True).alias("s")))
     return rows.groupBy("channel_name").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("u") == "high").alias("high"),
@@ -321,10 +323,12 @@ def image_text_agreement(posts: DataFrame, detections: DataFrame) -> DataFrame:
               .groupBy("message_id").agg(F.max_by(F.col("detection_results"),
                                                   F.struct(F.col("processed_at"), F.col("id"))).alias("boxes")))
     image_medical = vision.medical_score(vision.medical_objects(F.col("boxes"))) > 0.5
-    photos = posts.where(F.col("media_type") == lexicons.PHOTO_MEDIA_TYPE).select("message_id", "message_text")
+    photos = posts.where(F.col("media_type") == lexicons.PHOTO_MEDIA_TYPE).select(
+        "message_id", text.lowered(F.col("message_text")).alias("_low"))
     joined = photos.join(latest, "message_id")
     return (joined.select(image_medical.alias("image_medical"),
-                          (F.size(text.medical_entities(F.col("message_text"))) > 0).alias("text_medical"))
+                          text.any_present(F.col("_low"), lexicons.MEDICAL_ENTITIES, lowered_input=True)
+                          .alias("text_medical"))
             .groupBy("image_medical", "text_medical").agg(F.count(F.lit(1)).alias("messages")))
 
 
@@ -338,10 +342,13 @@ def enrichment_drift(posts: DataFrame, enrichment_rows: DataFrame) -> DataFrame:
     pointing at no loaded message are left out.  A high ``any_mismatch``
     says a channel's stored enrichment is stale and worth re-running.
     """
-    t = F.col("message_text")
-    current = posts.select(F.col("id").alias("raw_message_id"), "channel_name",
-                           text.medical_entities(t).alias("_e"), text.sentiment_score(t).alias("_s"),
-                           text.urgency_level(t).alias("_u"))
+    low = F.col("_low")
+    current = (posts.select(F.col("id").alias("raw_message_id"), "channel_name",
+                            text.lowered(F.col("message_text")).alias("_low"))
+               .select("raw_message_id", "channel_name",
+                       text.medical_entities(low, lowered_input=True).alias("_e"),
+                       text.sentiment_score(low, lowered_input=True).alias("_s"),
+                       text.urgency_level(low, lowered_input=True).alias("_u")))
     stored = enrichment_rows.select("raw_message_id", "medical_entities", "sentiment_score", "urgency_level")
     joined = stored.join(current, "raw_message_id")
     entity = ~F.col("medical_entities").eqNullSafe(F.col("_e"))

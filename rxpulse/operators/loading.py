@@ -50,7 +50,7 @@ def reject_reasons(obj: Column) -> Column:
         reasons.append(F.when(~lake.is_null_value(v) & ~lake.is_boolean_value(v), F.lit(f"bad_type:{key}")))
     for key, limit in LENGTH_LIMITS:
         reasons.append(F.when(F.length(lake.as_text(lake.field(obj, key))) > limit, F.lit(f"too_long:{key}")))
-    checked = F.filter(F.array(*reasons), lambda r: r.isNotNull())
+    checked = F.array_compact(F.array(*reasons))
     return F.when(lake.is_object(obj), checked).otherwise(F.array(F.lit("not_an_object")))
 
 

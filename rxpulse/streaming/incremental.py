@@ -22,6 +22,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxpulse import lexicons
 from rxpulse.functions import dates, text
 from rxpulse.operators import loading
 from rxpulse.operators.keys import assign_sequential_ids, max_value
@@ -86,8 +87,9 @@ def _batch_writer(spark: SparkSession, base: DataFrame, paths: StreamPaths, run_
             .select(*loading.LOADED_COLUMNS)
         rows.write.mode("overwrite").parquet(f"{paths.appended}/batch={batch_id}")
         written = spark.read.parquet(f"{paths.appended}/batch={batch_id}")
-        matched = text.words_present(F.col("message_text"), ["emergency", "urgent", "critical"])
-        (written.select("message_id", "channel_name", "chat_title", "message_date", matched.alias("matched"))
+        matched = text.words_present(F.col("_low"), lexicons.HIGH_URGENCY_WORDS, lowered_input=True)
+        (written.withColumn("_low", text.lowered(F.col("message_text")))
+         .select("message_id", "channel_name", "chat_title", "message_date", matched.alias("matched"))
          .where(F.size("matched") > 0)
          .write.mode("overwrite").parquet(f"{paths.alerts}/batch={batch_id}"))
         (written.groupBy("channel_name", F.to_date("message_date").alias("day"))
