@@ -20,6 +20,7 @@ from rxpulse import lexicons
 from rxpulse.functions import dates, text
 from rxpulse.operators import vision
 from rxpulse.operators.keys import assign_sequential_ids
+from rxpulse.operators.partitioning import spread_if_narrow
 from rxpulse.session import shared_dir
 
 
@@ -117,8 +118,8 @@ def message_length_quantiles(posts: DataFrame, accuracy: int = 10000) -> DataFra
 
 def frequent_terms(posts: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent terms per channel (exact counts, map-side combined)."""
-    words = (posts.where(F.col("channel_name").isNotNull())
-             .select("channel_name", F.explode(text.terms(F.col("message_text"))).alias("term")))
+    rows = spread_if_narrow(posts.where(F.col("channel_name").isNotNull()).select("channel_name", "message_text"))
+    words = rows.select("channel_name", F.explode(text.terms(F.col("message_text"))).alias("term"))
     counts = words.groupBy("channel_name", "term").agg(F.count(F.lit(1)).alias("approx_count"))
     return top_per_group(counts, ["channel_name"], [F.col("approx_count").desc(), F.col("term")], k) \
         .select("channel_name", "rank", "term", "approx_count")
@@ -127,7 +128,7 @@ def frequent_terms(posts: DataFrame, k: int = 20) -> DataFrame:
 # --- copies ------------------------------------------------------------------------
 
 def near_duplicate_posts(posts: DataFrame, threshold: float = 0.8, min_terms: int = 5,
-                         bands: int = 16, rows_per_band: int = 4) -> DataFrame:
+                         bands: int = 20, rows_per_band: int = 6) -> DataFrame:
     """Cross-channel message pairs whose term sets have Jaccard >= ``threshold``.
 
     Identical term sets are grouped first; distinct sets get MinHash
@@ -135,19 +136,28 @@ def near_duplicate_posts(posts: DataFrame, threshold: float = 0.8, min_terms: in
     the exact Jaccard.  With 20 bands of 5 a pair at 0.8 is a candidate with
     probability above 0.999.  Pairs are then expanded to messages.
     """
-    members = (posts.where(F.col("channel_name").isNotNull())
+    members = (spread_if_narrow(posts.where(F.col("channel_name").isNotNull())
+                                .select("id", "channel_name", "message_text"))
                .select("id", "channel_name",
                        F.array_sort(F.array_distinct(text.terms(F.col("message_text")))).alias("terms"))
                .where(F.size("terms") >= min_terms)
                .withColumn("set_key", F.xxhash64(F.col("terms"))))
+    # Term sets feed four branches (sets, identical groups, both pair sides):
+    # extract them once and cut the lineage.
+    shared_dir(posts.sparkSession)
+    members = members.checkpoint(eager=True)
     sets = members.groupBy("set_key").agg(F.first("terms").alias("terms"))
-    seeds = F.array(*[F.lit(i) for i in range(bands * rows_per_band)])
-    signature = F.transform(seeds, lambda s: F.array_min(F.transform(F.col("terms"), lambda t: F.xxhash64(t, s))))
-    banded = (sets.select("set_key", "terms", signature.alias("sig"))
-              .select("set_key", F.posexplode(F.transform(
-                  F.sequence(F.lit(0), F.lit(bands - 1)),
-                  lambda b: F.xxhash64(b, F.slice(F.col("sig"), b * rows_per_band + 1, rows_per_band))))
-                  .alias("band", "bucket")))
+    # MinHash signature: for hash function i, the minimum of xxhash64(term, i)
+    # over the set's terms.  Written as plain aggregates over exploded terms
+    # (code-generated, partial per task) rather than nested array lambdas.
+    hashes = bands * rows_per_band
+    signature = (sets.select("set_key", F.explode("terms").alias("t"))
+                 .groupBy("set_key")
+                 .agg(*[F.min(F.xxhash64(F.col("t"), F.lit(i))).alias(f"h{i}") for i in range(hashes)]))
+    band_keys = F.array(*[F.xxhash64(F.lit(band), *[F.col(f"h{band * rows_per_band + j}")
+                                                    for j in range(rows_per_band)])
+                          for band in range(bands)])
+    banded = signature.select("set_key", F.posexplode(band_keys).alias("band", "bucket"))
     a, b = banded.alias("a"), banded.alias("b")
     candidates = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
                          & (F.col("a.set_key") < F.col("b.set_key")))
@@ -178,7 +188,8 @@ def near_duplicate_posts(posts: DataFrame, threshold: float = 0.8, min_terms: in
 def cross_channel_reposts(posts: DataFrame) -> DataFrame:
     """Normalised texts found in two or more channels."""
     norm = text.normalized_text(F.col("message_text"))
-    rows = posts.select(norm.alias("text"), "channel_name", "message_date").where(
+    rows = spread_if_narrow(posts.select("message_text", "channel_name", "message_date")).select(
+        norm.alias("text"), "channel_name", "message_date").where(
         F.col("text").isNotNull() & (F.col("text") != ""))
     return (rows.groupBy("text").agg(
         F.count_distinct("channel_name").alias("channel_count"),

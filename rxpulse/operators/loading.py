@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rxpulse.functions import dates
 from rxpulse.operators.joins import broadcast_if_small
 from rxpulse.operators.keys import assign_sequential_ids, first_per_key, max_value
+from rxpulse.operators.partitioning import spread_if_narrow
 from rxpulse.sources import lake
 
 LOADED_COLUMNS = [
@@ -105,11 +106,7 @@ def spread_files(files: DataFrame) -> DataFrame:
     left alone; a file table packed into a few Parquet row groups would
     otherwise parse every file in a handful of tasks.
     """
-    spark = files.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores, "file_path")
-    return files
+    return spread_if_narrow(files, "file_path")
 
 
 def lake_messages(files: DataFrame) -> DataFrame:
