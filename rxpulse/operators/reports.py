@@ -336,7 +336,10 @@ def engagement_correlation(engagement: DataFrame, metrics=ENGAGEMENT_METRICS) ->
         for b in metrics:
             ca, cb = F.col(a).cast("double"), F.col(b).cast("double")
             denom = F.stddev_samp(ca) * F.stddev_samp(cb)
-            corr = F.when((F.count(F.lit(1)) >= 2) & (denom > 0),
+            # Constancy is tested exactly: merged moments of a constant column
+            # can leave a tiny non-zero deviation.
+            varies = (F.min(ca) < F.max(ca)) & (F.min(cb) < F.max(cb))
+            corr = F.when((F.count(ca) >= 2) & varies & (denom > 0),
                           F.covar_samp(ca, cb) / denom)
             if a == b:
                 corr = F.when(corr.isNotNull(), F.lit(1.0))
