@@ -344,7 +344,9 @@ def engagement_correlation(engagement: DataFrame, metrics=ENGAGEMENT_METRICS) ->
             if a == b:
                 corr = F.when(corr.isNotNull(), F.lit(1.0))
             exprs.append(F.struct(F.lit(a).alias("row_metric"), F.lit(b).alias("column_metric"),
-                                  F.least(F.lit(1.0), F.greatest(F.lit(-1.0), corr)).alias("correlation")))
+                                  # greatest/least skip NULLs, so clamp only defined values.
+                                  F.when(corr.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), corr)))
+                                  .alias("correlation")))
     return engagement.agg(F.array(*exprs).alias("m")).select(F.inline("m"))
 
 
