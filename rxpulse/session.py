@@ -31,6 +31,23 @@ def build_session(master: str | None = None, app_name: str = "rxpulse",
     return builder.getOrCreate()
 
 
+def sized_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Partitioning settings for a job reading ``input_bytes`` on ``total_cores``.
+
+    Shuffle partitions are sized so one holds about ``partition_bytes`` of
+    input (at least two waves of tasks); AQE coalesces small ones and splits
+    skewed ones at runtime, using the same target size.
+    """
+    shuffle = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": str(total_cores),
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

@@ -124,3 +124,11 @@ def test_calendar_dimension(spark):
     last = rows[-1]
     assert last["day_of_week"] == 0 and last["is_weekend"] and last["season"] == "Spring"
     assert last["day_name"] == "Sunday   " and last["month_name"] == "March    "
+
+
+def test_sized_conf_scales_with_input():
+    from rxpulse.session import sized_conf
+    big = sized_conf(100 * 1024 ** 4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    small = sized_conf(10 * 1024 ** 2, 8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
