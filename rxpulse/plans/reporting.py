@@ -117,7 +117,7 @@ def top_products(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
     return reports.top_products(_posts(spark, root), limit)
 
 
-def busiest_title(spark: SparkSession, root: str) -> str | None:
+def _busiest_title(spark: SparkSession, root: str) -> str | None:
     """The title with most messages; the default channel of activity reports."""
     row = reports.top_channels(_posts(spark, root).where("chat_title IS NOT NULL"), 1).first()
     return row["channel_name"] if row else None
@@ -125,19 +125,19 @@ def busiest_title(spark: SparkSession, root: str) -> str | None:
 
 def channel_activity_daily(spark: SparkSession, root: str, channel: str | None = None,
                            limit: int = 30) -> DataFrame:
-    channel = channel if channel is not None else busiest_title(spark, root)
+    channel = channel if channel is not None else _busiest_title(spark, root)
     return reports.channel_activity(_posts(spark, root), channel, "daily", limit)
 
 
 def channel_activity_weekly(spark: SparkSession, root: str, channel: str | None = None,
                             limit: int = 30) -> DataFrame:
-    channel = channel if channel is not None else busiest_title(spark, root)
+    channel = channel if channel is not None else _busiest_title(spark, root)
     return reports.channel_activity(_posts(spark, root), channel, "weekly", limit)
 
 
 def channel_activity_monthly(spark: SparkSession, root: str, channel: str | None = None,
                              limit: int = 30) -> DataFrame:
-    channel = channel if channel is not None else busiest_title(spark, root)
+    channel = channel if channel is not None else _busiest_title(spark, root)
     return reports.channel_activity(_posts(spark, root), channel, "monthly", limit)
 
 
@@ -145,7 +145,7 @@ def activity_summary(spark: SparkSession, root: str, channel: str | None = None,
                      period: str = "weekly", limit: int = 30) -> DataFrame:
     if period not in reports.PERIODS:
         raise ValueError(f"period must be one of {reports.PERIODS}")
-    channel = channel if channel is not None else busiest_title(spark, root)
+    channel = channel if channel is not None else _busiest_title(spark, root)
     return reports.activity_summary(reports.channel_activity(_posts(spark, root), channel, period, limit))
 
 

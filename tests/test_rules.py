@@ -132,3 +132,11 @@ def test_sized_conf_scales_with_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     small = sized_conf(10 * 1024 ** 2, 8)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_command_line_lists_and_runs(spark, sf0001, capsys):
+    from rxpulse.__main__ import available, main
+    names = available()
+    assert {"top_products", "lake_batch_load", "reply_threads"} <= set(names)
+    assert main(["top_products", sf0001, "--param", "limit=2"]) == 0
+    assert "product_name" in capsys.readouterr().out
