@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rxpulse import lexicons
 from rxpulse.functions import dates, text
-from rxpulse.operators import vision
+from rxpulse.operators import joins, vision
 from rxpulse.operators.keys import assign_sequential_ids
 from rxpulse.operators.partitioning import spread_if_narrow
 from rxpulse.session import shared_dir
@@ -128,13 +128,19 @@ def frequent_terms(posts: DataFrame, k: int = 20) -> DataFrame:
 # --- copies ------------------------------------------------------------------------
 
 def near_duplicate_posts(posts: DataFrame, threshold: float = 0.8, min_terms: int = 5,
-                         bands: int = 20, rows_per_band: int = 6) -> DataFrame:
+                         bands: int = 20, rows_per_band: int = 6, chunk_rows: int = 1024) -> DataFrame:
     """Cross-channel message pairs whose term sets have Jaccard >= ``threshold``.
 
     Identical term sets are grouped first; distinct sets get MinHash
     signatures, and sets sharing any band become candidates, verified with
-    the exact Jaccard.  With 20 bands of 5 a pair at 0.8 is a candidate with
-    probability above 0.999.  Pairs are then expanded to messages.
+    the exact Jaccard.  With 20 bands of 6 a pair at 0.8 is a candidate with
+    probability above 0.99.  Pairs of sets are then expanded to messages per
+    (set, channel) group, so only cross-channel pairs are ever formed: a
+    copied text repeated inside one channel costs nothing.  Both the bucket
+    pairs and the message pairs are spread in chunks of ``chunk_rows``
+    (``joins.expand_group_pairs``), so a hot bucket or a widely copied text
+    never lands whole in one task.  Message ids are unique, so every pair is
+    formed exactly once and needs no de-duplication.
     """
     members = (spread_if_narrow(posts.where(F.col("channel_name").isNotNull())
                                 .select("id", "channel_name", "message_text"))
@@ -142,7 +148,7 @@ def near_duplicate_posts(posts: DataFrame, threshold: float = 0.8, min_terms: in
                        F.array_sort(F.array_distinct(text.terms(F.col("message_text")))).alias("terms"))
                .where(F.size("terms") >= min_terms)
                .withColumn("set_key", F.xxhash64(F.col("terms"))))
-    # Term sets feed four branches (sets, identical groups, both pair sides):
+    # Term sets feed several branches (sets, channel groups, message sides):
     # extract them once and cut the lineage.
     shared_dir(posts.sparkSession)
     members = members.checkpoint(eager=True)
@@ -154,14 +160,15 @@ def near_duplicate_posts(posts: DataFrame, threshold: float = 0.8, min_terms: in
     signature = (sets.select("set_key", F.explode("terms").alias("t"))
                  .groupBy("set_key")
                  .agg(*[F.min(F.xxhash64(F.col("t"), F.lit(i))).alias(f"h{i}") for i in range(hashes)]))
+    # A bucket key hashes the band number with its rows, so buckets of
+    # different bands never meet.
     band_keys = F.array(*[F.xxhash64(F.lit(band), *[F.col(f"h{band * rows_per_band + j}")
                                                     for j in range(rows_per_band)])
                           for band in range(bands)])
-    banded = signature.select("set_key", F.posexplode(band_keys).alias("band", "bucket"))
-    a, b = banded.alias("a"), banded.alias("b")
-    candidates = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                         & (F.col("a.set_key") < F.col("b.set_key")))
-                  .select(F.col("a.set_key").alias("key_a"), F.col("b.set_key").alias("key_b")).distinct())
+    banded = signature.select(F.explode(band_keys).alias("bucket"), "set_key")
+    in_bucket = joins.expand_group_pairs(banded, ["bucket"], "set_key", chunk_rows=chunk_rows)
+    candidates = in_bucket.select(F.least("set_key_a", "set_key_b").alias("key_a"),
+                                  F.greatest("set_key_a", "set_key_b").alias("key_b")).distinct()
     ta = sets.select(F.col("set_key").alias("key_a"), F.col("terms").alias("terms_a"))
     tb = sets.select(F.col("set_key").alias("key_b"), F.col("terms").alias("terms_b"))
     sim = (F.size(F.array_intersect("terms_a", "terms_b"))
@@ -169,20 +176,29 @@ def near_duplicate_posts(posts: DataFrame, threshold: float = 0.8, min_terms: in
     similar = (candidates.join(ta, "key_a").join(tb, "key_b")
                .select("key_a", "key_b", sim.alias("similarity"))
                .where(F.col("similarity") >= threshold))
-    same = members.select(F.col("set_key").alias("key_a"), F.col("set_key").alias("key_b"),
-                          F.lit(1.0).alias("similarity")).distinct()
-    set_pairs = similar.unionByName(same)
-    ma = members.select(F.col("set_key").alias("key_a"), F.col("id").alias("ia"), F.col("channel_name").alias("ca"))
-    mb = members.select(F.col("set_key").alias("key_b"), F.col("id").alias("ib"), F.col("channel_name").alias("cb"))
-    pairs = (set_pairs.join(ma, "key_a").join(mb, "key_b")
-             .where((F.col("ca") != F.col("cb")) & (F.col("ia") != F.col("ib"))))
-    lo = F.col("ia") < F.col("ib")
+    # Pairs of (set, channel) groups in different channels: across similar
+    # sets, and inside one set across its channels.
+    groups = members.select("set_key", "channel_name").distinct()
+    ga = groups.select(F.col("set_key").alias("set_key_a"), F.col("channel_name").alias("channel_name_a"))
+    gb = groups.select(F.col("set_key").alias("set_key_b"), F.col("channel_name").alias("channel_name_b"))
+    across = (similar.join(ga, F.col("key_a") == F.col("set_key_a"))
+              .join(gb, F.col("key_b") == F.col("set_key_b"))
+              .where(F.col("channel_name_a") != F.col("channel_name_b"))
+              .select("set_key_a", "channel_name_a", "set_key_b", "channel_name_b", "similarity"))
+    within = (ga.join(gb, F.col("set_key_a") == F.col("set_key_b"))
+              .where(F.col("channel_name_a") < F.col("channel_name_b"))
+              .select("set_key_a", "channel_name_a", "set_key_b", "channel_name_b",
+                      F.lit(1.0).alias("similarity")))
+    pairs = joins.expand_group_pairs(members.select("set_key", "channel_name", "id"),
+                                     ["set_key", "channel_name"], "id",
+                                     group_pairs=across.unionByName(within), chunk_rows=chunk_rows)
+    lo = F.col("id_a") < F.col("id_b")
     return pairs.select(
-        F.when(lo, F.col("ia")).otherwise(F.col("ib")).alias("id_a"),
-        F.when(lo, F.col("ib")).otherwise(F.col("ia")).alias("id_b"),
-        F.when(lo, F.col("ca")).otherwise(F.col("cb")).alias("channel_a"),
-        F.when(lo, F.col("cb")).otherwise(F.col("ca")).alias("channel_b"),
-        "similarity").dropDuplicates(["id_a", "id_b"])
+        F.when(lo, F.col("id_a")).otherwise(F.col("id_b")).alias("id_a"),
+        F.when(lo, F.col("id_b")).otherwise(F.col("id_a")).alias("id_b"),
+        F.when(lo, F.col("channel_name_a")).otherwise(F.col("channel_name_b")).alias("channel_a"),
+        F.when(lo, F.col("channel_name_b")).otherwise(F.col("channel_name_a")).alias("channel_b"),
+        "similarity")
 
 
 def cross_channel_reposts(posts: DataFrame) -> DataFrame:

@@ -291,3 +291,38 @@ def test_batch_load_matches_python(spark, sf001, lake, posts, tmp_path, by_chann
                r["has_media"], r["media_path"], r["forward_from"], r["scraped_at"], r["channel_name"])
         assert got == w[:-1], mid
         assert json.loads(r["raw_data"]) == w[-1]
+
+
+def test_near_duplicates_of_hot_groups_are_complete(spark):
+    """A widely copied text, a template with variants and copies inside one
+    channel, with chunks small enough that every hot group is split."""
+    from rxpulse.operators import analytics
+    # Made-up advertisement texts for the test.
+    ad = "fresh stock of amoxicillin capsules delivered today call now"
+    rows = []
+    for i in range(40):
+        rows.append((i, f"ch{i % 5}", ad))
+    for i in range(40, 70):
+        rows.append((i, f"ch{i % 3}", ad + f" shop{i % 4}"))
+    for i in range(70, 90):
+        rows.append((i, "solo", "paracetamol syrup in stock at the pharmacy"))
+    rows.append((90, "other", "paracetamol syrup in stock at the pharmacy"))
+    rows.append((91, None, ad))
+    rows.append((92, "ch1", "too few words here"))
+    rows.append((93, "ch2", None))
+    df = spark.createDataFrame(rows, "id bigint, channel_name string, message_text string")
+    sets = [(i, ch, _terms(t)) for i, ch, t in rows if ch is not None and len(_terms(t)) >= 5]
+    truth = {}
+    for x in range(len(sets)):
+        for y in range(x + 1, len(sets)):
+            (ia, ca, ta), (ib, cb, tb) = sets[x], sets[y]
+            s = len(ta & tb) / len(ta | tb)
+            if ca != cb and s >= 0.8:
+                truth[(min(ia, ib), max(ia, ib))] = s
+    got = analytics.near_duplicate_posts(df, chunk_rows=4).collect()
+    pairs = [(r["id_a"], r["id_b"]) for r in got]
+    assert len(pairs) == len(set(pairs)), "every pair is formed once"
+    assert set(pairs) == set(truth)
+    for r in got:
+        assert r["id_a"] < r["id_b"] and r["channel_a"] != r["channel_b"]
+        assert r["similarity"] == pytest.approx(truth[(r["id_a"], r["id_b"])])
