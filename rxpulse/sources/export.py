@@ -1,9 +1,9 @@
 """Writing the message lake: one JSON array file per scrape date and channel.
 
 Files are named ``<root>/<date>/<channel>/<channel>.json`` like the
-collector's own output.  Each channel's array is built on an executor and
-written there through ``pyarrow.fs``, which reaches local, HDFS and object
-stores by URI; the driver only receives one status row per file.
+collector's own output.  Each channel's file is written on an executor
+through ``pyarrow.fs``, which reaches local, HDFS and object stores by URI;
+the driver only receives one status row per file.
 """
 
 from __future__ import annotations
@@ -45,32 +45,57 @@ def write_message_lake(messages: DataFrame, root: str, run_date: str) -> DataFra
     """Write one pretty-printed UTF-8 JSON array per channel for ``run_date``.
 
     A rerun on the same date rewrites those channels' files; a channel with
-    no messages writes nothing.  Arrays are ordered newest post first.  The
-    per-channel array is bounded by the export's per-channel cap.  Returns
-    the written files (path, messages, bytes).
+    no messages writes nothing.  Arrays are ordered newest post first.
+    Returns the written files (path, messages, bytes).
+
+    Rows are shuffled by channel and sorted within each task, then streamed
+    into their file element by element, so a task holds one Arrow batch at a
+    time however large a channel is; a file is written by exactly one task.
     """
-    arrays = (messages.groupBy("channel_name").agg(
-        F.to_json(F.transform(
-            F.sort_array(F.collect_list(F.struct(F.col("message_id").alias("k"), _lake_record(messages).alias("r"))),
-                         asc=False),
-            lambda e: e["r"]), {"ignoreNullFields": "false"}).alias("array_json"),
-        F.count(F.lit(1)).alias("messages")))
+    records = (messages.select("channel_name", F.col("message_id").alias("_k"),
+                               F.to_json(_lake_record(messages), {"ignoreNullFields": "false"}).alias("_json"))
+               .repartition("channel_name")
+               .sortWithinPartitions("channel_name", F.col("_k").desc(), F.col("_json").desc())
+               .select("channel_name", "_json"))
     base = root.rstrip("/")
 
     def write(batches: Iterator) -> Iterator:
         import pandas as pd
         from pyarrow import fs as pafs
         filesystem, prefix = pafs.FileSystem.from_uri(arrow_uri(base))
+        done = []
+        state = {"channel": None, "handle": None, "path": None, "n": 0, "bytes": 0}
+
+        def close():
+            if state["handle"] is not None:
+                tail = b"\n]"
+                state["handle"].write(tail)
+                state["handle"].close()
+                done.append((state["path"], state["n"], state["bytes"] + len(tail)))
+                state["handle"] = None
+
         for batch in batches:
-            out = []
-            for channel, payload, n in zip(batch["channel_name"], batch["array_json"], batch["messages"]):
-                folder = f"{prefix}/{run_date}/{channel}"
-                filesystem.create_dir(folder, recursive=True)
-                data = json.dumps(json.loads(payload), ensure_ascii=False, indent=2).encode("utf-8")
-                path = f"{folder}/{channel}.json"
-                with filesystem.open_output_stream(path) as handle:
-                    handle.write(data)
-                out.append((path, int(n), len(data)))
-            yield pd.DataFrame(out, columns=["file_path", "messages", "size_bytes"])
-
-    return arrays.mapInPandas(write, WRITTEN_SCHEMA)
+            for channel, payload in zip(batch["channel_name"], batch["_json"]):
+                if state["handle"] is None or channel != state["channel"]:
+                    close()
+                    folder = f"{prefix}/{run_date}/{channel}"
+                    filesystem.create_dir(folder, recursive=True)
+                    state.update(channel=channel, path=f"{folder}/{channel}.json", n=0, bytes=0,
+                                 handle=filesystem.open_output_stream(f"{folder}/{channel}.json"))
+                    lead = "[\n  "
+                else:
+                    lead = ",\n  "
+                # One element as it appears inside an indented array.
+                element = json.dumps(json.loads(payload), ensure_ascii=False, indent=2).replace("\n", "\n  ")
+                data = (lead + element).encode("utf-8")
+                state["handle"].write(data)
+                state["n"] += 1
+                state["bytes"] += len(data)
+            if done:
+                yield pd.DataFrame(done, columns=["file_path", "messages", "size_bytes"])
+                done.clear()
+        close()
+        if done:
+            yield pd.DataFrame(done, columns=["file_path", "messages", "size_bytes"])
+
+    return records.mapInPandas(write, WRITTEN_SCHEMA)

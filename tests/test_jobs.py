@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -130,7 +130,12 @@ def test_export_files_round_trip(spark, sf001, tmp_path):
             continue
         files = list(entry.iterdir())
         assert [f.name for f in files] == [f"{entry.name}.json"]
-        written[entry.name] = json.loads(files[0].read_text(encoding="utf-8"))
+        raw = files[0].read_text(encoding="utf-8")
+        written[entry.name] = json.loads(raw)
+        # Exactly the layout of a pretty-printed array, newest post first.
+        assert raw == json.dumps(written[entry.name], ensure_ascii=False, indent=2)
+        ids = [m["message_id"] for m in written[entry.name]]
+        assert ids == sorted(ids, reverse=True)
     assert set(written) == {c for c in by_channel}
     for channel, items in written.items():
         assert all(list(m.keys()) == ["message_id", "chat_id", "chat_title", "sender_id", "sender_username",
@@ -146,3 +151,24 @@ def test_export_files_round_trip(spark, sf001, tmp_path):
             assert m["message_date"].endswith("+00:00")
             assert m["media_path"] == r["media_path"]
     assert local_path("file:" + str(tmp_path)) == str(tmp_path)
+
+
+def test_export_streams_channels_across_batches(spark, sf001, tmp_path):
+    from rxpulse.sources.export import write_message_lake
+    messages = runs.post_collection_export(spark, sf001, RUN, out=str(tmp_path / "first"))
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "3")
+    try:
+        written = write_message_lake(messages, str(tmp_path / "lake"), "2026-01-10").collect()
+    finally:
+        spark.conf.set(key, before)
+    counts = Counter(r["channel_name"] for r in messages.collect())
+    assert sorted(r["messages"] for r in written) == sorted(counts.values())
+    for r in written:
+        path = local_path(r["file_path"]) if r["file_path"].startswith("file:") else r["file_path"]
+        raw = open(path, "rb").read()
+        assert len(raw) == r["size_bytes"]
+        items = json.loads(raw.decode("utf-8"))
+        assert len(items) == r["messages"]
+        assert raw.decode("utf-8") == json.dumps(items, ensure_ascii=False, indent=2)
