@@ -389,6 +389,26 @@ def enrichment_drift(posts: DataFrame, enrichment_rows: DataFrame) -> DataFrame:
         F.count_if(entity | sentiment | urgency).alias("any_mismatch"))
 
 
+def enrichment_coverage_by_channel(posts: DataFrame, enrichment_rows: DataFrame) -> DataFrame:
+    """Per channel: loaded messages, how many have stored enrichment, and the newest run.
+
+    Enrichment rows are first reduced to one row per message (repeated runs
+    of a message count once, partial per task), then joined to the loaded
+    messages on their surrogate id; rows pointing at no loaded message drop
+    out.  A low ``coverage`` or an old ``newest_processed_at`` marks a
+    channel whose enrichment is behind.
+    """
+    per_message = (enrichment_rows.where(F.col("raw_message_id").isNotNull())
+                   .groupBy("raw_message_id").agg(F.max("processed_at").alias("_newest")))
+    joined = (posts.select(F.col("id").alias("raw_message_id"), "channel_name")
+              .join(per_message.withColumn("_enriched", F.lit(True)), "raw_message_id", "left"))
+    return joined.groupBy("channel_name").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count("_enriched").alias("enriched_messages"),
+        (F.count("_enriched") / F.count(F.lit(1))).alias("coverage"),
+        F.max("_newest").alias("newest_processed_at"))
+
+
 def channel_growth_monthly(posts: DataFrame) -> DataFrame:
     """Per month: messages, channels posting and channels seen for the first time.
 

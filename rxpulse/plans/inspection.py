@@ -175,6 +175,10 @@ def enrichment_drift(spark: SparkSession, root: str) -> DataFrame:
     return analytics.enrichment_drift(_posts(spark, root), read_table(spark, root, ENRICHMENT))
 
 
+def enrichment_coverage_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.enrichment_coverage_by_channel(_posts(spark, root), read_table(spark, root, ENRICHMENT))
+
+
 def channel_growth_monthly(spark: SparkSession, root: str) -> DataFrame:
     return analytics.channel_growth_monthly(_posts(spark, root))
 
