@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxpulse import lexicons
 from rxpulse.functions import dates
 from rxpulse.operators.joins import broadcast_if_small
+from rxpulse.operators.keys import assign_sequential_ids
 
 STAGED_COLUMNS = [
     "message_id", "telegram_message_id", "chat_id", "chat_title", "channel_name",
@@ -71,16 +72,13 @@ def _next_numbers(df: DataFrame, order_col: str, existing: DataFrame | None,
                   key: str) -> DataFrame:
     """Number rows 1, 2, ... by ``order_col`` after the largest existing ``key``.
 
-    Used only on dimension-sized inputs (one row per channel), where a single
-    ordered partition is cheap and keeps numbering dense.
+    The numbering is the range-sorted one of ``assign_sequential_ids``, so
+    even a dimension of millions of rows never passes through one task.
     """
-    numbered = df.withColumn("_n", F.row_number().over(Window.orderBy(F.col(order_col).asc())))
-    if existing is None:
-        return numbered.withColumn(key, F.col("_n").cast("long")).drop("_n")
-    base = existing.agg(F.coalesce(F.max(key), F.lit(0)).cast("long").alias("_base"))
-    return (numbered.crossJoin(base)
-            .withColumn(key, (F.col("_n") + F.col("_base")).cast("long"))
-            .drop("_n", "_base"))
+    start = 0
+    if existing is not None:
+        start = existing.agg(F.coalesce(F.max(key), F.lit(0)).cast("long").alias("_base")).first()["_base"]
+    return assign_sequential_ids(df, [F.col(order_col).asc()], start=start, id_col=key)
 
 
 def channel_dimension(staged: DataFrame, run_ts: datetime,
