@@ -128,6 +128,15 @@ def _key_match(keys: Sequence[str], left: str, right: str) -> Column:
     return cond
 
 
+def _batch_range(batch_keys: DataFrame, key: str) -> Column:
+    """A filter keeping the stored keys that can equal one of ``batch_keys``:
+    inside the batch's [min, max], or NULL when the batch holds a NULL key."""
+    bounds = batch_keys.agg(F.min(key).alias("lo"), F.max(key).alias("hi"),
+                            F.count_if(F.col(key).isNull()).alias("nulls")).first()
+    keep = F.col(key).between(bounds["lo"], bounds["hi"]) if bounds["lo"] is not None else F.lit(False)
+    return keep | F.col(key).isNull() if bounds["nulls"] else keep
+
+
 def new_messages(existing: DataFrame, prepared: DataFrame,
                  keys: Sequence[str] = ("message_id",)) -> DataFrame:
     """Storable messages whose key is neither stored nor earlier in the batch.
@@ -137,13 +146,18 @@ def new_messages(existing: DataFrame, prepared: DataFrame,
     stored table is semi-joined against them: the stored side is only
     scanned (key columns) and probed, never shuffled, and only the few keys
     found come back to be anti-joined.  A batch too large to broadcast falls
-    back to a shuffled anti-join.  NULL key parts compare equal.
+    back to a shuffled anti-join.  NULL key parts compare equal.  With a
+    single key, the batch's key range is pushed into the stored scan, so
+    Parquet skips row groups (of a table written sorted by key) that hold
+    no key of the batch.
     """
     keys = list(keys)
     valid = prepared.where(F.size("reasons") == 0).drop("reasons")
     firsts = first_per_key(valid, keys, ["file_path", "position"])
     batch_keys = broadcast_if_small(firsts.select(*keys).distinct(), MAX_BATCH_KEYS_BROADCAST)
     stored = existing.select(*keys)
+    if len(keys) == 1:
+        stored = stored.where(_batch_range(batch_keys, keys[0]))
     known = stored.alias("s").join(batch_keys.alias("k"), _key_match(keys, "s", "k"), "left_semi")
     if len(keys) > 1:
         known = known.distinct()

@@ -65,7 +65,9 @@ def load_lake(spark: SparkSession, files: DataFrame, existing: DataFrame, append
     rejects = loading.rejected_rows(prepared)
     rejects.write.mode("overwrite").parquet(f"{work_root}/quarantine/{stamp}")
     new_rows = loading.insert_new_messages(existing, prepared, run_ts, keys)
-    new_rows.select(*loading.LOADED_COLUMNS).write.mode("append").parquet(append_path)
+    # Sorted by key inside each file, so row-group statistics let the next
+    # load's key-range probe skip most of the stored table.
+    new_rows.select(*loading.LOADED_COLUMNS).sortWithinPartitions(*keys).write.mode("append").parquet(append_path)
     report = loading.load_report(files, prepared, new_rows)
     report.write.mode("overwrite").parquet(f"{work_root}/load_report/{stamp}")
     scraped = prepared.where(~F.array_contains("reasons", "not_an_object")).count()

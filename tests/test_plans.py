@@ -78,3 +78,13 @@ def test_new_batch_probes_stored_keys_without_shuffling_them(spark, sf001):
     assert "LeftSemi, BuildRight" in plan
     stored_scan = [line for line in plan.split("\n") if "channel_posts.parquet" in line]
     assert stored_scan and all("ReadSchema: struct<message_id:bigint>" in line for line in stored_scan)
+
+
+def test_new_batch_pushes_its_key_range_into_the_stored_scan(spark, sf001):
+    from rxpulse.operators import loading
+    files = spark.read.parquet(f"{sf001}/lake_files.parquet")
+    posts = spark.read.parquet(f"{sf001}/channel_posts.parquet")
+    plan = plan_text(loading.new_messages(posts, loading.lake_messages(files)))
+    stored_scan = [line for line in plan.split("\n") if "channel_posts.parquet" in line]
+    assert stored_scan and all("GreaterThanOrEqual(message_id" in line and "LessThanOrEqual(message_id" in line
+                               for line in stored_scan)
