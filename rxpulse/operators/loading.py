@@ -226,6 +226,7 @@ def upsert_by_key(existing: DataFrame, batch: DataFrame, key: str, replace: Sequ
          else F.when(matched, ts).otherwise(F.col("e.processed_at")) if c == "processed_at"
          else F.col(f"e.{c}")).alias(c)
         for c in existing.columns])
-    known = existing.select(key).join(b.select(key), key, "left_semi").distinct()
+    known = (existing.select(key).where(_batch_range(b, key))
+             .join(b.select(key), key, "left_semi").distinct())
     new_keys = b.join(known, key, "left_anti")
     return updated, new_keys
