@@ -165,7 +165,9 @@ def near_duplicate_posts(posts: DataFrame, threshold: float = 0.8, min_terms: in
     band_keys = F.array(*[F.xxhash64(F.lit(band), *[F.col(f"h{band * rows_per_band + j}")
                                                     for j in range(rows_per_band)])
                           for band in range(bands)])
-    banded = signature.select(F.explode(band_keys).alias("bucket"), "set_key")
+    # The buckets feed the bucket sizes and both sides of the bucket pairs:
+    # compute the signatures once.
+    banded = signature.select(F.explode(band_keys).alias("bucket"), "set_key").checkpoint(eager=True)
     in_bucket = joins.expand_group_pairs(banded, ["bucket"], "set_key", chunk_rows=chunk_rows)
     candidates = in_bucket.select(F.least("set_key_a", "set_key_b").alias("key_a"),
                                   F.greatest("set_key_a", "set_key_b").alias("key_b")).distinct()

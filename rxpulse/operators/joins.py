@@ -36,16 +36,27 @@ def expand_group_pairs(members: DataFrame, keys: list[str], order: str,
     each member of the second.  Without it, every unordered pair inside each
     group is returned once.  Member columns come out suffixed ``_a``/``_b``.
 
-    A group of ``n`` members is cut into ``ceil(n / chunk_rows)`` hash chunks
-    and every pair of chunks becomes a join key of its own.  The pairs of a
-    hot group are quadratic by nature; this spreads them over many tasks,
-    each holding about ``chunk_rows`` members of either side.
+    The group sizes are counted first.  When no group holds more than
+    ``chunk_rows`` members, the pairs come from plain key joins.  Otherwise
+    a group of ``n`` members is cut into ``ceil(n / chunk_rows)`` hash
+    chunks and every pair of chunks becomes a join key of its own: the pairs
+    of a hot group, quadratic by nature, are spread over many tasks, each
+    holding about ``chunk_rows`` members of either side.
     """
     shared_dir(members.sparkSession)
     others = [c for c in members.columns if c not in keys]
     ka, kb = [f"{k}_a" for k in keys], [f"{k}_b" for k in keys]
-    sized = (members.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-             .withColumn("_chunks", F.ceil(F.col("_n") / chunk_rows).cast("int")))
+    sized = members.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    largest = sized.agg(F.max("_n")).first()[0] or 0
+    if largest <= chunk_rows:
+        def plain(suffix):
+            return members.select(*[F.col(c).alias(f"{c}_{suffix}") for c in members.columns])
+        if group_pairs is None:
+            return (plain("a").join(plain("b"), [F.col(a) == F.col(b) for a, b in zip(ka, kb)])
+                    .where(F.col(f"{order}_a") < F.col(f"{order}_b")))
+        return group_pairs.join(plain("a"), ka).join(plain("b"), kb)
+
+    sized = sized.withColumn("_chunks", F.ceil(F.col("_n") / chunk_rows).cast("int"))
     tagged = members.join(sized.select(*keys, "_chunks"), keys).withColumn(
         "_chunk", F.pmod(F.xxhash64(F.col(order)), F.col("_chunks").cast("long")).cast("int"))
 

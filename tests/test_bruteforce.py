@@ -293,9 +293,10 @@ def test_batch_load_matches_python(spark, sf001, lake, posts, tmp_path, by_chann
         assert json.loads(r["raw_data"]) == w[-1]
 
 
-def test_near_duplicates_of_hot_groups_are_complete(spark):
+@pytest.mark.parametrize("chunk_rows", [4, 1024])
+def test_near_duplicates_of_hot_groups_are_complete(spark, chunk_rows):
     """A widely copied text, a template with variants and copies inside one
-    channel, with chunks small enough that every hot group is split."""
+    channel; with chunks of 4 every hot group is split, with 1024 none is."""
     from rxpulse.operators import analytics
     # Made-up advertisement texts for the test.
     ad = "fresh stock of amoxicillin capsules delivered today call now"
@@ -319,7 +320,7 @@ def test_near_duplicates_of_hot_groups_are_complete(spark):
             s = len(ta & tb) / len(ta | tb)
             if ca != cb and s >= 0.8:
                 truth[(min(ia, ib), max(ia, ib))] = s
-    got = analytics.near_duplicate_posts(df, chunk_rows=4).collect()
+    got = analytics.near_duplicate_posts(df, chunk_rows=chunk_rows).collect()
     pairs = [(r["id_a"], r["id_b"]) for r in got]
     assert len(pairs) == len(set(pairs)), "every pair is formed once"
     assert set(pairs) == set(truth)
