@@ -4,8 +4,8 @@ The full product would count the overlap of every pair of documents.  Three
 exact bounds leave out what can't matter:
 
 * Columns are dealt to blocks by hash.  Two similar rows differ in few
-  columns, and there are more blocks than that, so the rows are equal in at
-  least one block.  Only rows that agree on a block are compared.
+  columns, and there are more blocks than that, so the rows are equal in some
+  block.  Only rows that agree on a block are compared.
 * A 256-bit parity sketch of a row never differs in more bits than the rows do
   in columns, so too many differing bits rule a pair out.
 * Rows connected by pairs that remain form groups.  Their rows are multiplied,
@@ -50,10 +50,10 @@ class Alike:
         return np.floor(np.log(size) / np.log(self.whole / self.part) + 1e-9).astype(np.int64)
 
     def blocks(self, size_class: int) -> tuple[int, int]:
-        """Column blocks for pairs whose larger set is of this class, and the most blocks in which they differ."""
+        """Column blocks for pairs whose larger set is of this class, and the largest size in the class."""
         largest = int((self.whole / self.part) ** (size_class + 1 + 1e-6)) + 1
         most = int(self.differences(2 * largest))
-        return most + 4 + most // 50, most
+        return (most + 4 + most // 6 if most else 0), largest
 
 
 def sets_of(texts: pa.Array, like: Alike):
@@ -67,22 +67,27 @@ def sets_of(texts: pa.Array, like: Alike):
 
 
 def block_rows(grams: np.ndarray, size: int, like: Alike) -> np.ndarray:
-    """What a set holds in each column block, as one hash per block, for its own size class and the next."""
+    """What a set holds in its fuller column blocks, as one hash per block, for its own size class and the next.
+
+    Blocks with few n-grams agree by chance, where all that they hold is a
+    common phrase.  A similar set agrees on all blocks but those with a
+    difference.  If these are more than the blocks of under k n-grams, one of k
+    or more is among them, and smaller ones need no row.
+    """
     own, found = int(like.size_class(size)), []
     for size_class in (own, own + 1):
-        n, most = like.blocks(size_class)
-        if not most:  # sets this small are similar only if equal
+        n, largest = like.blocks(size_class)
+        if not n:  # sets this small are similar only if equal
             continue
         block = (grams >> np.uint64(11)) % np.uint64(n)
+        held = np.bincount(block.astype(np.int64), minlength=n)
+        agree = n - like.differences(size + min(size * like.whole // like.part, largest))
+        least = int(np.flatnonzero(np.cumsum(np.bincount(held, minlength=1)) >= agree)[0])
         order = np.argsort(block, kind="stable")
-        block = block[order]
-        first = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
-        # Blocks empty in both rows agree too.  They matter only if a row has more of them than blocks to spare.
-        held, values = block[first], np.add.reduceat(grams[order], first)
-        if n - len(first) >= n - most:
-            empty = np.setdiff1d(np.arange(n, dtype=np.uint64), held)
-            held, values = np.concatenate((held, empty)), np.concatenate((values, np.zeros(len(empty), np.uint64)))
-        found.append(mixed(values + mixed(held + np.uint64(n << 32))))
+        sums = np.concatenate(([np.uint64(0)], np.cumsum(mixed(grams[order]), dtype=np.uint64)))
+        ends = np.cumsum(held)
+        some = np.flatnonzero(held >= least)
+        found.append(mixed(sums[ends[some]] - sums[ends[some] - held[some]] + mixed(some.astype(np.uint64) + np.uint64(n << 32))))
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
