@@ -64,11 +64,15 @@ def line_features(text: str) -> tuple[list[int], list[int], int]:
     return codes, sizes, repeats
 
 
-def viterbi(codes: list[int], model: LineModel) -> list[int]:
-    """The best label per line: 1 for boilerplate, 0 for content; ties go to content."""
+def viterbi(codes: list[int], model: LineModel, doubt: float = 3.0) -> list[int]:
+    """The best label per line: 1 for boilerplate, 0 for content; ties go to content.
+
+    ``doubt`` is the score against starting with boilerplate: one unusual line
+    is no reason to lose a text.
+    """
     score = {c: sum(w for k, w in enumerate(model.weights) if c >> k & 1) for c in set(codes)}
     (stay0, to1), (to0, stay1) = model.change
-    best0, best1, back = 0.0, 0.0, []
+    best0, best1, back = 0.0, -doubt, []
     for i, c in enumerate(codes):
         if i:
             from0, from1 = best1 + to0 > best0 + stay0, best1 + stay1 > best0 + to1
@@ -83,7 +87,7 @@ def viterbi(codes: list[int], model: LineModel) -> list[int]:
     return labels[::-1]
 
 
-def fit(sequences: list[tuple[list[int], int]], steps: int = 200, window: int = 64) -> LineModel:
+def fit(sequences: list[tuple[list[int], int]], steps: int = 200, window: int = 16) -> LineModel:
     """Fit the field to ``(line features, label)`` sequences by gradient ascent on the conditional likelihood.
 
     Sequences are cut into windows of ``window`` lines.  Without sequences all
@@ -102,12 +106,13 @@ def fit(sequences: list[tuple[list[int], int]], steps: int = 200, window: int =
     share = np.clip(y.mean(), 0.01, 0.99)
     weight = np.where(y == 1, 0.5 / share, 0.5 / (1 - share))  # both labels count alike
     w, t = np.zeros(n), np.zeros((2, 2))
+    lines, each = x[here], np.broadcast_to(weight[:, None], here.shape)[here]
     both = here[:, 1:] & here[:, :-1]
     total = (weight[:, None] * here).sum()
     momentum = [np.zeros(n), np.zeros((2, 2))]
     for _ in range(steps):
         e = np.zeros((len(cut), window, 2))
-        e[..., 1] = x @ w
+        e[here, 1] = lines @ w
         ahead, behind = e.copy(), np.zeros_like(e)
         for k in range(1, window):
             ahead[:, k] += np.logaddexp(ahead[:, k - 1, :1] + t[0], ahead[:, k - 1, 1:] + t[1])
@@ -117,8 +122,8 @@ def fit(sequences: list[tuple[list[int], int]], steps: int = 200, window: int =
             behind[:, k] = np.where(here[:, k + 1, None], after, 0.0)
         mass = ahead + behind
         norm = np.logaddexp(mass[:, :1, 0], mass[:, :1, 1])
-        one = np.exp(mass[..., 1] - norm) * here
-        gw = np.einsum("i,ik,ikf->f", weight, y[:, None] * here - one, x) / total - 0.002 * w
+        one = np.exp(mass[..., 1] - norm)
+        gw = (each * (y[:, None] - one)[here]) @ lines / total - 0.002 * w
         pair = np.exp(ahead[:, :-1, :, None] + t + (e + behind)[:, 1:, None, :] - norm[..., None, None]) * both[..., None, None]
         seen = np.zeros((2, 2))
         for label in (0, 1):

@@ -156,7 +156,7 @@ def repeated_window_words(words: np.ndarray, starts: np.ndarray, n: int) -> np.n
     return sums[starts[1:]] - sums[starts[:-1]]
 
 
-def slices(texts: pa.Array, max_bytes: int = 4 << 20):
+def slices(texts: pa.Array, max_bytes: int = 1 << 20):
     """Cut a batch into runs of texts of about ``max_bytes`` (one text at least), to bound working memory."""
     _, starts = utf8_buffer(texts)
     at = 0
