@@ -10,18 +10,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxpulse.llm import line_labels, ngram_join, packing, secret_scan, source_mixing, tokens
-from rxpulse.llm.storage import stored
+from rxpulse.llm.storage import small_batches, stored
 from rxpulse.sources.tables import read_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or whose lines are mostly boilerplate; NULL and empty texts go too."""
+    small_batches(spark)
     model = line_labels.train(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(line_labels.line_quality("text", model)["kept"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of smallest id in each group that shares 80% of its 5-word n-grams, and one row of each id."""
+    small_batches(spark)
     groups = ngram_join.similar_documents(docs)
     kept = groups.where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(F.col("doc_id").alias("_kept")).distinct()
     nth = F.row_number().over(Window.partitionBy("_kept").orderBy(*docs.columns))
@@ -30,6 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mask; no document goes."""
+    small_batches(spark)
     masked = docs.withColumn("text", secret_scan.redacted("text"))
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
@@ -48,6 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the tokens of all documents into sequences of 2048."""
+    small_batches(spark)
     pieces = packing.token_pieces(docs, tokens.default_tokenizer())
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 

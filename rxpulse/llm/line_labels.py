@@ -21,7 +21,7 @@ from rxpulse.llm.words import WORD, repeated_window_words, slices, word_hashes
 
 SYMBOLS = "#*$%&|<>"
 FEATURES = ("always", "under 4 words", "over 3% symbols", "mostly upper case", "seen above", "few distinct words",
-            "separators", "exclamations", "ends a sentence", "over 20% digits")
+            "separators", "exclamations", "ends a sentence", "over 20% digits", "over 10% symbols")
 RESULT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "n_lines long, content_share double, base_failed boolean, kept boolean")
 
@@ -47,24 +47,25 @@ def line_features(text: str) -> tuple[list[int], list[int], int]:
         words = _WORD.findall(line)
         if not words:
             continue
-        n, chars = len(words), len(line)
+        n, chars, symbols = len(words), len(line), len(_NOT_SYMBOL.sub("", line))
         again = line in seen
         repeats += again
         seen.add(line)
         codes.append(1 | (n < 4) << 1
-                     | (100 * len(_NOT_SYMBOL.sub("", line)) > 3 * chars) << 2
+                     | (100 * symbols > 3 * chars) << 2
                      | (2 * len(_NOT_UPPER.sub("", line)) > chars) << 3
                      | again << 4
                      | (n > 7 and 2 * len(set(words)) < n) << 5
                      | (5 * (line.count("|") + line.count("\t")) > n) << 6
                      | (4 * line.count("!") > n) << 7
                      | (line.rstrip()[-1:] in ".!?:;\"'") << 8
-                     | (5 * len(_NOT_DIGIT.sub("", line)) > chars) << 9)
+                     | (5 * len(_NOT_DIGIT.sub("", line)) > chars) << 9
+                     | (10 * symbols > chars) << 10)
         sizes.append(n)
     return codes, sizes, repeats
 
 
-def viterbi(codes: list[int], model: LineModel, doubt: float = 3.0) -> list[int]:
+def viterbi(codes: list[int], model: LineModel, doubt: float = 2.0) -> list[int]:
     """The best label per line: 1 for boilerplate, 0 for content; ties go to content.
 
     ``doubt`` is the score against starting with boilerplate: one unusual line

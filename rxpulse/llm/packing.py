@@ -134,7 +134,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, stop: in
         end = np.array([stop], "<u4").tobytes()
         for batch in batches:
             at = 0
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), 4 << 20):
                 rows = []
                 for doc, ids in zip(batch.column("doc_id").slice(at, len(part)).to_pylist(),
                                     codes.encode([t or "" for t in part.to_pylist()])):

@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from rxpulse.llm import (chat_format, language_id, line_labels, ngram_join, packing, passage_dedup, secret_scan,
                          source_mixing, tokens, vector_groups)
+from rxpulse.llm.storage import small_batches
 from rxpulse.sources.tables import read_table
 
 
+def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    small_batches(spark)
+    return read_table(spark, sf_dir, "documents")
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language of every document; a fifth of the documents, chosen by checksum, is held out of training."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = language_id.train(docs.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), language_id.language("text", model).alias("found")).select(
@@ -21,14 +27,14 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether its lines are mostly content."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     model = line_labels.train(docs, read_table(spark, sf_dir, "labels"))
     return docs.select("doc_id", line_labels.line_quality("text", model).alias("found")).select("doc_id", "found.*")
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets in every document: counts per kind, where they are, and a digest of the plain ones' places."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     spans = docs.select("doc_id", secret_scan.secret_spans("text").alias("found"))
 
     def joined(found):
@@ -45,7 +51,7 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources takes, and when, by weights 3, 1, 2 in turn."""
-    return source_mixing.training_order(read_table(spark, sf_dir, "documents")).select(
+    return source_mixing.training_order(read_documents(spark, sf_dir)).select(
         "doc_id", "size", "source_size", "target", "taken", "passes")
 
 
@@ -64,18 +70,18 @@ def formatted_chats(turns: DataFrame) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages that several documents share, and which document keeps each."""
-    return passage_dedup.shared_passages(read_table(spark, sf_dir, "documents"))
+    return passage_dedup.shared_passages(read_documents(spark, sf_dir))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack the token ids of all documents into sequences of 2048; ids are given as a checksum."""
-    pieces = packing.token_pieces(read_table(spark, sf_dir, "documents"), tokens.default_tokenizer())
+    pieces = packing.token_pieces(read_documents(spark, sf_dir), tokens.default_tokenizer())
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their 4-word n-grams."""
-    return ngram_join.similar_documents(read_table(spark, sf_dir, "documents"), ngram_join.Alike(n=4, part=85))
+    return ngram_join.similar_documents(read_documents(spark, sf_dir), ngram_join.Alike(n=4, part=85))
 
 
 def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
