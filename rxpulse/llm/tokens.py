@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 _BREAK = "<|endoftext|>"
-_KEEP = 1_000_000
+_KEEP = 1_250_000
 
 # Latin-1 bytes: lower case, and what the punctuation rule below needs to know.
 _LOWER = bytes(c + 32 if 65 <= c <= 90 or 192 <= c <= 222 and c != 215 else c for c in range(256))
@@ -48,9 +48,7 @@ class WordTokenizer:
 
     The vocabulary drops white space and never joins words, so a text's ids
     are its words' ids in order.  With ``literal``, the names of special tokens
-    in a text are ordinary text.  Words are remembered in two generations: when
-    the younger is full, it takes the place of the older, and words still in
-    use move on.
+    in a text are ordinary text.  The memory of words starts afresh when full.
     """
 
     def __init__(self, path: str, literal: bool = False):
@@ -63,7 +61,6 @@ class WordTokenizer:
         self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[bytes | str, bytes] = {}
-        self.older: dict[bytes | str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
@@ -73,11 +70,9 @@ class WordTokenizer:
             split.append(text.replace("\n", " ").split(" ") if words is None else words)
         new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > _KEEP:
-            self.known, self.older = {}, self.known
+            self.known = {}
             new = set().union(*split)
-        again = new.intersection(self.older)
-        self.known.update(zip(again, map(self.older.__getitem__, again)))
-        self.learn(list(new.difference(again)))
+        self.learn(list(new))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def learn(self, new: list[bytes | str]) -> None:
