@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # ISO-8601 with a full date: optional time, optional fraction, optional offset.
 _ISO_PATTERN = (r"^(\d{4}-\d{2}-\d{2})"
                 r"(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?))?"
-                r"(Z|[+-]\d{2}(?::?\d{2})?)?$")
+                r"(Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?$")
 
 
 def parse_iso_utc(text: Column) -> Column:
@@ -20,7 +20,7 @@ def parse_iso_utc(text: Column) -> Column:
 
     A string with an offset is converted to UTC; one without an offset is
     taken as UTC already.  Anything without a full date (``''``, ``junk``,
-    ``2025``, ``18:27``, ``31/12/2024``) or an impossible date gives NULL.
+    ``2025``, ``18:27``, ``31/12/2024``) or an impossible date or offset gives NULL.
     """
     s = F.trim(text)
     ok = s.rlike(_ISO_PATTERN)

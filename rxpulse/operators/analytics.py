@@ -44,9 +44,12 @@ def reply_threads(posts: DataFrame, max_rounds: int | None = None) -> DataFrame:
     shared_dir(spark)
     nodes = posts.select("message_id", "reply_to_msg_id").where(F.col("message_id").isNotNull())
     ids = nodes.select(F.col("message_id").alias("reply_to_msg_id"), F.lit(True).alias("_known"))
-    linked = (nodes.join(ids, "reply_to_msg_id", "left")
+    # Most messages are no replies; they need no join and would all meet in one partition.
+    linked = (nodes.where(F.col("reply_to_msg_id").isNotNull()).join(ids, "reply_to_msg_id", "left")
               .select("message_id",
-                      F.when(F.col("_known"), F.col("reply_to_msg_id")).alias("parent_message_id")))
+                      F.when(F.col("_known"), F.col("reply_to_msg_id")).alias("parent_message_id"))
+              .unionByName(nodes.where(F.col("reply_to_msg_id").isNull()).select(
+                  "message_id", F.col("reply_to_msg_id").alias("parent_message_id"))))
     linked = linked.checkpoint(eager=True)
     total = linked.count()
     rounds = max_rounds if max_rounds is not None else max(1, math.ceil(math.log2(max(total, 2)))) + 1

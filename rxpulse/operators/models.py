@@ -81,6 +81,14 @@ def _next_numbers(df: DataFrame, order_col: str, existing: DataFrame | None,
     return assign_sequential_ids(df, [F.col(order_col).asc()], start=start, id_col=key)
 
 
+def channels_seen(staged: DataFrame) -> DataFrame:
+    """One row per non-NULL ``channel_name`` with the ``chat_id`` and ``chat_title`` of its earliest-loaded message."""
+    return (staged.where(F.col("channel_name").isNotNull())
+            .groupBy("channel_name")
+            .agg(F.min_by(F.struct("chat_id", "chat_title"), F.col("message_id")).alias("f"))
+            .select("channel_name", "f.chat_id", "f.chat_title"))
+
+
 def channel_dimension(staged: DataFrame, run_ts: datetime,
                       existing: DataFrame | None = None) -> DataFrame:
     """One row per non-NULL ``channel_name`` with a surrogate ``channel_id``.
@@ -90,10 +98,7 @@ def channel_dimension(staged: DataFrame, run_ts: datetime,
     ``existing``, its rows are kept unchanged and new names numbered after it.
     The aggregate is partial per task, so a hot channel does not skew it.
     """
-    firsts = (staged.where(F.col("channel_name").isNotNull())
-              .groupBy("channel_name")
-              .agg(F.min_by(F.struct("chat_id", "chat_title"), F.col("message_id")).alias("f"))
-              .select("channel_name", "f.chat_id", "f.chat_title"))
+    firsts = channels_seen(staged)
     if existing is not None:
         firsts = firsts.join(existing.select("channel_name"), "channel_name", "left_anti")
     ts = dates.ntz_literal(run_ts)

@@ -129,6 +129,7 @@ def lake_validation(files: DataFrame, day: date | str | None = None) -> DataFram
     if day is not None:
         rows = rows.where(paths.grandparent_folder(F.col("file_path")) == F.lit(str(day)))
     rows = spread_files(rows)
+    lake.allow_repeated_keys(files.sparkSession)
     items = lake.array_items(F.col("content"))
     required = ["message_id", "message_text", "message_date", "channel_name"]
 
@@ -136,13 +137,11 @@ def lake_validation(files: DataFrame, day: date | str | None = None) -> DataFram
         return F.aggregate(F.transform(items, fn), F.lit(0).cast("long"),
                            lambda acc, x: acc + x.cast("long"))
 
-    def media_ok(item):
-        o = F.try_parse_json(item)
+    def media_ok(o):
         return lake.is_object(o) & lake.is_truthy(lake.field(o, "has_media")) & \
             lake.is_truthy(lake.field(o, "media_path"))
 
-    def lacks(item):
-        o = F.try_parse_json(item)
+    def lacks(o):
         present = F.lit(True)
         for k in required:
             present = present & lake.has_key(o, k)
@@ -165,13 +164,15 @@ def lake_inventory(message_files: DataFrame, image_files: DataFrame,
         return df.where(paths.grandparent_folder(F.col(path_col)) == F.lit(str(day)))
 
     msg = narrow(message_files, "file_path").where(lake.is_json_name(F.col("file_path")))
-    parsed = F.try_parse_json("content")
+    lake.allow_repeated_keys(message_files.sparkSession)
+    # A whole file may be too large for one parsed value; its elements are not.
+    parsed = lake.array_items(F.col("content")).isNotNull() | F.try_parse_json("content").isNotNull()
     msg_agg = msg.groupBy(paths.parent_folder(F.col("file_path")).alias("channel")).agg(
         F.count(F.lit(1)).alias("json_files"),
         F.coalesce(F.sum(F.coalesce(lake.element_count(F.col("content")), F.lit(0))), F.lit(0))
         .cast("long").alias("messages"),
         F.sum("size_bytes").alias("_msg_bytes"),
-        F.count_if(parsed.isNull()).alias("errors"))
+        F.count_if(~parsed).alias("errors"))
     img = narrow(image_files, "path").where(paths.has_extension(F.col("path"), ["jpg", "png", "jpeg"]))
     img_agg = img.groupBy(paths.parent_folder(F.col("path")).alias("channel")).agg(
         F.count(F.lit(1)).alias("image_files"), F.sum("size_bytes").alias("_img_bytes"))

@@ -29,8 +29,8 @@ def image_message_ids(images: DataFrame) -> DataFrame:
     return rows.select(
         "path", stem.alias("stem"), mid.alias("message_id"), mid.isNull().alias("skipped"),
         paths.parent_folder(p).alias("channel_name"),
-        F.to_date(F.when(paths.grandparent_folder(p).rlike(r"^\d{4}-\d{2}-\d{2}$"),
-                         paths.grandparent_folder(p)), "yyyy-MM-dd").alias("scrape_date"))
+        F.when(paths.grandparent_folder(p).rlike(r"^\d{4}-\d{2}-\d{2}$"),
+               paths.grandparent_folder(p).try_cast("date")).alias("scrape_date"))
 
 
 def class_confidence(boxes: Column) -> Column:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rxpulse.operators import analytics, loading, models, quality, vision
-from rxpulse.plans.reporting import DEFAULT_RUN_TS
 from rxpulse.session import shared_dir
 from rxpulse.sources.tables import (COLLECTION_ATTEMPTS, DETECTIONS, ENRICHMENT, IMAGE_FILES,
                                     LAKE_FILES, POSTS, read_table)
@@ -37,7 +36,7 @@ def orphan_references(spark: SparkSession, root: str) -> DataFrame:
 
 def model_row_counts(spark: SparkSession, root: str) -> DataFrame:
     staged = models.staged_messages(_posts(spark, root))
-    channels = models.channel_dimension(staged, DEFAULT_RUN_TS)
+    channels = models.channels_seen(staged)
     return quality.model_row_counts(staged, channels, models.date_dimension(staged), staged)
 
 

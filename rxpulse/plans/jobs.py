@@ -30,7 +30,7 @@ def _stamp(run_ts: datetime) -> str:
     return run_ts.strftime("%Y%m%d_%H%M%S")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -166,7 +166,7 @@ def build_warehouse(spark: SparkSession, posts: DataFrame, enrichment_rows: Data
 
     def table(name):
         path = f"{root}/{name}"
-        return (spark.read.parquet(path) if _exists(spark, path) else None), path
+        return (spark.read.parquet(path) if path_exists(spark, path) else None), path
 
     old_channels, channels_path = table("dim_channels")
     channels = models.channel_dimension(staged, run_ts, old_channels)

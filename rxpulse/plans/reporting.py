@@ -20,10 +20,6 @@ def _staged(spark: SparkSession, root: str) -> DataFrame:
     return models.staged_messages(_posts(spark, root))
 
 
-def _channels(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    return models.channel_dimension(_staged(spark, root), run_ts)
-
-
 # --- staging and marts -----------------------------------------------------
 
 def staged_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -31,7 +27,7 @@ def staged_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_dimension(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    return _channels(spark, root, run_ts)
+    return models.channel_dimension(_staged(spark, root), run_ts)
 
 
 def date_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -200,7 +196,7 @@ def staging_overview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_volume(spark: SparkSession, root: str) -> DataFrame:
-    return reports.channel_volume(_staged(spark, root), _channels(spark, root))
+    return reports.channel_volume(_staged(spark, root), models.channels_seen(_staged(spark, root)))
 
 
 def daily_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -217,7 +213,7 @@ def message_length_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_engagement(spark: SparkSession, root: str) -> DataFrame:
-    return reports.channel_engagement(_staged(spark, root), _channels(spark, root))
+    return reports.channel_engagement(_staged(spark, root), models.channels_seen(_staged(spark, root)))
 
 
 def engagement_correlation(spark: SparkSession, root: str) -> DataFrame:

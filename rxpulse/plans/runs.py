@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxpulse.functions import dates
 from rxpulse.operators import export, models
+from rxpulse.operators.loading import LOADED_COLUMNS
 from rxpulse.plans import jobs
 from rxpulse.plans.reporting import DEFAULT_RUN_TS
 from rxpulse.session import scratch_path
@@ -23,11 +24,20 @@ from rxpulse.sources.tables import (DETECTIONS, ENRICHMENT, EXPORTED_POSTS, IMAG
                                     POSTS, read_table)
 
 
+def _loaded(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """The loaded messages of ``root`` and those that earlier runs appended below ``out``."""
+    posts = read_table(spark, root, POSTS).select(*LOADED_COLUMNS)
+    appended = f"{out}/channel_posts_appended"
+    if not jobs.path_exists(spark, appended):
+        return posts
+    return posts.unionByName(spark.read.schema(posts.schema).parquet(appended))
+
+
 def lake_batch_load(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS,
                     out: str | None = None) -> DataFrame:
     """Loaded table after loading every lake file, keyed on ``message_id``."""
     out = out or scratch_path(spark, "lake-load")
-    result = jobs.load_lake(spark, read_table(spark, root, LAKE_FILES), read_table(spark, root, POSTS),
+    result = jobs.load_lake(spark, read_table(spark, root, LAKE_FILES), _loaded(spark, root, out),
                             f"{out}/channel_posts_appended", out, run_ts)
     return result.table
 
@@ -36,7 +46,7 @@ def insert_new_messages_by_channel(spark: SparkSession, root: str, run_ts: datet
                                    out: str | None = None) -> DataFrame:
     """Loaded table after a lake load keyed on ``(channel_name, message_id)``."""
     out = out or scratch_path(spark, "lake-load-by-channel")
-    result = jobs.load_lake(spark, read_table(spark, root, LAKE_FILES), read_table(spark, root, POSTS),
+    result = jobs.load_lake(spark, read_table(spark, root, LAKE_FILES), _loaded(spark, root, out),
                             f"{out}/channel_posts_appended", out, run_ts,
                             keys=("channel_name", "message_id"))
     return result.table

@@ -54,20 +54,33 @@ def is_json_name(path: Column) -> Column:
     return paths.file_name(path).endswith(".json")
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let objects that name a key twice be read; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def array_items(content: Column) -> Column:
-    """The elements of a JSON array as compact JSON texts (original key order);
-    NULL when the content is not exactly one JSON array."""
-    return F.from_json(content, "array<string>")
+    """The parsed elements of a JSON array; NULL when the content is not exactly one JSON array.
+
+    The content is read as the inside of an outer array, so anything before or
+    after the one array shows.
+    """
+    outer = F.from_json(F.concat(F.lit("["), content, F.lit("]")), "array<array<variant>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(outer) == 1, F.get(outer, F.lit(0)))
 
 
 def file_elements(files: DataFrame) -> DataFrame:
     """One row per array element of each file: ``file_path, position, item``.
 
-    ``item`` is the element's JSON text and ``obj`` its parsed variant.
-    Files that are not one JSON array give no rows and do not fail the job.
+    ``item`` is the element's JSON text in its original key order and ``obj``
+    its parsed variant.  Files that are not one JSON array give no rows and do
+    not fail the job.
     """
-    return (files.select("file_path", F.posexplode(array_items(F.col("content"))).alias("position", "item"))
-            .withColumn("obj", F.try_parse_json("item")))
+    allow_repeated_keys(files.sparkSession)
+    parsed = files.select("file_path", F.from_json("content", "array<string>").alias("item"),
+                          array_items(F.col("content")).alias("obj")).where("obj is not null")
+    return parsed.select("file_path", F.posexplode(F.arrays_zip("item", "obj")).alias("position", "_element")).select(
+        "file_path", "position", "_element.item", "_element.obj")
 
 
 def variant_type(v: Column) -> Column:
@@ -95,10 +108,8 @@ def is_null_value(v: Column) -> Column:
 
 
 def is_integer_value(v: Column) -> Column:
-    """A JSON number without a fractional part that fits 64 bits."""
-    t = variant_type(v)
-    integral = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | (t.startswith("DECIMAL(") & t.endswith(",0)"))
-    return integral & F.try_variant_get(v, "$", "bigint").isNotNull()
+    """A JSON number written as an integer (not ``5.0`` or ``1e3``) that fits 64 bits."""
+    return variant_type(v).isin("TINYINT", "SMALLINT", "INT", "BIGINT") & F.try_variant_get(v, "$", "bigint").isNotNull()
 
 
 def is_boolean_value(v: Column) -> Column:
