@@ -411,3 +411,34 @@ def run_timestamp(value: datetime | str | None) -> datetime:
     if isinstance(value, str):
         return datetime.fromisoformat(value)
     return value
+
+
+def channel_activity_from_insights(posts: DataFrame, enrichment: DataFrame) -> DataFrame:
+    """Activity of every channel title by day, week, month and in total, with its stored enrichment.
+
+    ``medical_content_count`` counts messages with a medical entity in any of
+    their enrichment rows; mean sentiment and the urgency counts are over all
+    of these rows.  Enrichment is summed per message and messages per day, so
+    the four periods are made from one small table.
+    """
+    urgency = ("high", "medium", "normal")
+    per_message = enrichment.where(F.col("raw_message_id").isNotNull()).groupBy("raw_message_id").agg(
+        F.max((F.size("medical_entities") > 0).cast("int")).alias("medical"),
+        F.sum("sentiment_score").alias("sentiment"), F.count("sentiment_score").alias("scored"),
+        *(F.count_if(F.col("urgency_level") == u).alias(u) for u in urgency))
+    sums = ["medical", "sentiment", "scored", *urgency]
+    per_day = (posts.select("id", "chat_title", F.to_date("message_date").alias("day"))
+               .join(per_message, F.col("id") == F.col("raw_message_id"), "left")
+               .groupBy("chat_title", "day").agg(F.count("*").alias("messages"), *(F.sum(c).alias(c) for c in sums)))
+    day = F.col("day")
+    labels = {"daily": F.date_format(day, "yyyy-MM-dd"), "weekly": dates.sunday_week_label(day),
+              "monthly": F.date_format(day, "yyyy-MM"), "total": F.lit("all")}
+    periods = F.explode(F.array(*(F.struct(F.lit(k).alias("period"), v.alias("date")) for k, v in labels.items())))
+
+    def total(name):
+        return F.coalesce(F.sum(name), F.lit(0)).cast("long")
+
+    return (per_day.withColumn("_p", periods).groupBy("chat_title", "_p.period", "_p.date").agg(
+        total("messages").alias("message_count"), total("medical").alias("medical_content_count"),
+        F.coalesce(F.try_divide(F.sum("sentiment"), F.sum("scored")), F.lit(0.0)).alias("average_sentiment"),
+        *(total(u).alias(u) for u in urgency)).withColumnRenamed("chat_title", "channel_name"))

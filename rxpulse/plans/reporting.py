@@ -226,3 +226,7 @@ def mart_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
     return reports.dashboard_kpis(mart_summary(spark, root))
+
+
+def channel_activity_from_insights(spark: SparkSession, root: str) -> DataFrame:
+    return reports.channel_activity_from_insights(_posts(spark, root), read_table(spark, root, ENRICHMENT))
