@@ -1,29 +1,10 @@
-"""Join helpers with explicit, checked broadcast decisions."""
+"""Pairing the members of groups without giving any task a whole group."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxpulse.session import shared_dir
-
-# Largest side, in rows, that is shipped to every executor.  A dimension of
-# channels or calendar days sits far below it; anything larger is joined with
-# a shuffle (sort-merge, with AQE's skew splitting).
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` hinted for broadcast when it has at most ``max_rows`` rows.
-
-    The side is cached and counted first, so the decision rests on its real
-    size rather than an estimate; a larger side is returned unhinted.
-    """
-    cached = df.cache()
-    rows = cached.limit(max_rows + 1).count()
-    return F.broadcast(cached) if rows <= max_rows else cached
-
 
 def expand_group_pairs(members: DataFrame, keys: list[str], order: str,
                        group_pairs: DataFrame | None = None, chunk_rows: int = 1024) -> DataFrame:
@@ -36,55 +17,33 @@ def expand_group_pairs(members: DataFrame, keys: list[str], order: str,
     each member of the second.  Without it, every unordered pair inside each
     group is returned once.  Member columns come out suffixed ``_a``/``_b``.
 
-    The group sizes are counted first.  When no group holds more than
-    ``chunk_rows`` members, the pairs come from plain key joins.  Otherwise
-    a group of ``n`` members is cut into ``ceil(n / chunk_rows)`` hash
-    chunks and every pair of chunks becomes a join key of its own: the pairs
-    of a hot group, quadratic by nature, are spread over many tasks, each
-    holding about ``chunk_rows`` members of either side.
+    A group of ``n`` members is cut into ``ceil(n / chunk_rows)`` hash chunks,
+    and members meet chunk by chunk: one join key holds about ``chunk_rows``
+    members of the second group, however large the group is.
     """
-    shared_dir(members.sparkSession)
     others = [c for c in members.columns if c not in keys]
-    ka, kb = [f"{k}_a" for k in keys], [f"{k}_b" for k in keys]
-    sized = members.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    largest = sized.agg(F.max("_n")).first()[0] or 0
-    if largest <= chunk_rows:
-        def plain(suffix):
-            return members.select(*[F.col(c).alias(f"{c}_{suffix}") for c in members.columns])
-        if group_pairs is None:
-            return (plain("a").join(plain("b"), [F.col(a) == F.col(b) for a, b in zip(ka, kb)])
-                    .where(F.col(f"{order}_a") < F.col(f"{order}_b")))
-        return group_pairs.join(plain("a"), ka).join(plain("b"), kb)
-
-    sized = sized.withColumn("_chunks", F.ceil(F.col("_n") / chunk_rows).cast("int"))
+    sized = members.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_chunks", F.ceil(F.col("_n") / chunk_rows).cast("int"))
     tagged = members.join(sized.select(*keys, "_chunks"), keys).withColumn(
         "_chunk", F.pmod(F.xxhash64(F.col(order)), F.col("_chunks").cast("long")).cast("int"))
 
-    def side(suffix):
-        return tagged.select(*[F.col(k).alias(f"{k}_{suffix}") for k in keys],
-                             F.col("_chunk").alias(f"_chunk_{suffix}"),
-                             *[F.col(c).alias(f"{c}_{suffix}") for c in others])
+    def named(df, suffix, *columns):
+        return df.select(*[F.col(k).alias(f"{k}_{suffix}") for k in keys],
+                         *[F.col(c).alias(f"{c}_{suffix}") for c in columns])
 
+    ka, kb = [f"{k}_a" for k in keys], [f"{k}_b" for k in keys]
     if group_pairs is None:
-        cells = (sized.where(F.col("_n") >= 2)
+        cells = (sized.where("_n >= 2")
                  .select(*[F.col(k).alias(f"{k}_a") for k in keys], *[F.col(k).alias(f"{k}_b") for k in keys],
-                         "_chunks", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("_chunk_a"))
-                 .select("*", F.explode(F.sequence(F.col("_chunk_a"), F.col("_chunks") - 1)).alias("_chunk_b"))
-                 .drop("_chunks"))
+                         F.col("_chunks").alias("_chunks_b"), F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("_chunk_a"))
+                 .select("*", F.explode(F.sequence(F.col("_chunk_a"), F.col("_chunks_b") - 1)).alias("_chunk_b")))
     else:
-        chunks_a = sized.select(*[F.col(k).alias(f"{k}_a") for k in keys], F.col("_chunks").alias("_chunks_a"))
-        chunks_b = sized.select(*[F.col(k).alias(f"{k}_b") for k in keys], F.col("_chunks").alias("_chunks_b"))
-        cells = (group_pairs.join(chunks_a, ka).join(chunks_b, kb)
+        cells = (group_pairs.join(named(sized, "a", "_chunks"), ka).join(named(sized, "b", "_chunks"), kb)
                  .select("*", F.explode(F.sequence(F.lit(0), F.col("_chunks_a") - 1)).alias("_chunk_a"))
                  .select("*", F.explode(F.sequence(F.lit(0), F.col("_chunks_b") - 1)).alias("_chunk_b"))
-                 .drop("_chunks_a", "_chunks_b"))
-    # The cells feed both sides of the final join: keep them once, on
-    # memory and disk, rather than computing the group pairs twice.
-    cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
-    cell_keys = ka + ["_chunk_a"] + kb + ["_chunk_b"]
-    left = cells.join(side("a"), ka + ["_chunk_a"])
-    right = cells.select(*cell_keys).join(side("b"), kb + ["_chunk_b"])
-    pairs = left.join(right, cell_keys)
+                 .drop("_chunks_a"))
+    pairs = (cells.drop("_chunks_b").join(named(tagged, "a", "_chunk", *others), ka + ["_chunk_a"])
+             .join(named(tagged, "b", "_chunk", *others), kb + ["_chunk_b"]))
     if group_pairs is None:
         pairs = pairs.where((F.col("_chunk_a") < F.col("_chunk_b")) | (F.col(f"{order}_a") < F.col(f"{order}_b")))
     return pairs.drop("_chunk_a", "_chunk_b")

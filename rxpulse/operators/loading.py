@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxpulse.functions import dates
-from rxpulse.operators.joins import broadcast_if_small
 from rxpulse.operators.keys import assign_sequential_ids, first_per_key, max_value
 from rxpulse.operators.partitioning import spread_if_narrow
 from rxpulse.sources import lake
@@ -28,10 +27,6 @@ LOADED_COLUMNS = [
     "channel_name", "raw_data", "created_at",
 ]
 
-# Largest number of distinct batch keys shipped to every executor to probe
-# the stored table; larger batches use a shuffled anti-join instead.
-MAX_BATCH_KEYS_BROADCAST = 20_000_000
-
 INTEGER_KEYS = ["message_id", "chat_id", "sender_id", "reply_to_msg_id"]
 BOOLEAN_KEYS = ["has_media"]
 # Column width limits of the loaded table, in characters.
@@ -142,22 +137,20 @@ def new_messages(existing: DataFrame, prepared: DataFrame,
     """Storable messages whose key is neither stored nor earlier in the batch.
 
     The batch is deduplicated by aggregate (first by ``(file_path, position)``).
-    Then the batch's distinct keys, when small enough, are broadcast and the
-    stored table is semi-joined against them: the stored side is only
-    scanned (key columns) and probed, never shuffled, and only the few keys
-    found come back to be anti-joined.  A batch too large to broadcast falls
-    back to a shuffled anti-join.  NULL key parts compare equal.  With a
-    single key, the batch's key range is pushed into the stored scan, so
-    Parquet skips row groups (of a table written sorted by key) that hold
-    no key of the batch.
+    Then the stored keys are semi-joined against the batch's keys, and only
+    the few keys found are anti-joined: only key columns move, and the stored
+    side stays in place when Spark finds the batch small.  NULL key parts
+    compare equal.  With a single key, the batch's key range is pushed into
+    the stored scan, so Parquet skips row groups (of a table written sorted by
+    key) that hold no key of the batch.
     """
     keys = list(keys)
     valid = prepared.where(F.size("reasons") == 0).drop("reasons")
     firsts = first_per_key(valid, keys, ["file_path", "position"])
-    batch_keys = broadcast_if_small(firsts.select(*keys).distinct(), MAX_BATCH_KEYS_BROADCAST)
+    batch_keys = valid.select(*keys).distinct()
     stored = existing.select(*keys)
     if len(keys) == 1:
-        stored = stored.where(_batch_range(batch_keys, keys[0]))
+        stored = stored.where(_batch_range(valid, keys[0]))
     known = stored.alias("s").join(batch_keys.alias("k"), _key_match(keys, "s", "k"), "left_semi")
     if len(keys) > 1:
         known = known.distinct()
@@ -178,6 +171,33 @@ def insert_new_messages(existing: DataFrame, prepared: DataFrame, run_ts: dateti
     return numbered.withColumn("created_at", dates.ntz_literal(run_ts))
 
 
+def latest_versions(prepared: DataFrame) -> DataFrame:
+    """Of each storable message the version collected last, as ``message_id`` and a struct ``edit``.
+
+    Ties go to the largest file path, then the latest position in the file.
+    """
+    fields = [c for c in LOADED_COLUMNS if c not in ("id", "created_at")]
+    return (prepared.where((F.size("reasons") == 0) & F.col("scraped_at").isNotNull()).groupBy("message_id")
+            .agg(F.max_by(F.struct(*fields), F.struct("scraped_at", "file_path", "position")).alias("edit")))
+
+
+def _is_newer() -> Column:
+    return F.col("edit").isNotNull() & (F.col("scraped_at").isNull() | (F.col("edit.scraped_at") > F.col("scraped_at")))
+
+
+def outdated_messages(posts: DataFrame, edits: DataFrame) -> DataFrame:
+    """The loaded rows of which ``edits`` holds a later version."""
+    return posts.join(edits, "message_id").where(_is_newer()).select(*posts.columns)
+
+
+def apply_edits(posts: DataFrame, edits: DataFrame) -> DataFrame:
+    """All loaded rows, those with a later version taking its non-NULL values; ids and load times stay."""
+    joined = posts.join(edits, "message_id", "left")
+    return joined.select(*[
+        F.when(_is_newer(), F.coalesce(F.col("edit")[c], F.col(c))).otherwise(F.col(c)).alias(c)
+        if c not in ("id", "message_id", "created_at") else F.col(c) for c in posts.columns])
+
+
 def load_report(files: DataFrame, prepared: DataFrame, inserted: DataFrame) -> DataFrame:
     """Inserted and skipped messages per loadable file, plus a totals row.
 
@@ -214,10 +234,7 @@ def upsert_by_key(existing: DataFrame, batch: DataFrame, key: str, replace: Sequ
     The batch must have one row per key.
     """
     ts = dates.ntz_literal(run_ts)
-    # A run's batch (the newest messages, one run's images) is small next to
-    # the stored table: broadcast it after a size check so the stored table
-    # is only scanned, never shuffled, both to update rows and to find keys.
-    b = broadcast_if_small(batch.select(key, *replace, *keep), MAX_BATCH_KEYS_BROADCAST)
+    b = batch.select(key, *replace, *keep)
     e = existing.alias("e")
     joined = e.join(b.alias("b"), F.col(f"e.{key}") == F.col(f"b.{key}"), "left")
     matched = F.col(f"b.{key}").isNotNull()

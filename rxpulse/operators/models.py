@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from rxpulse import lexicons
 from rxpulse.functions import dates
-from rxpulse.operators.joins import broadcast_if_small
 from rxpulse.operators.keys import assign_sequential_ids
 
 STAGED_COLUMNS = [
@@ -132,13 +131,12 @@ def message_facts(staged: DataFrame, channels: DataFrame,
                   existing: DataFrame | None = None) -> DataFrame:
     """Staged messages with ``channel_id`` and ``date_id``; unmatched rows kept.
 
-    The channel dimension is broadcast after a size check, so the large
-    message side is never shuffled for this join and a hot channel cannot
-    skew it.  ``date_id`` is the message's calendar day, which the date
+    The channel dimension is small, so Spark ships it to every task and the
+    messages stay where they are.  ``date_id`` is the message's calendar day, which the date
     dimension covers by construction.  With ``existing``, only message ids
     absent from it are added.
     """
-    keys = broadcast_if_small(channels.select("channel_name", "channel_id"))
+    keys = channels.select("channel_name", "channel_id")
     facts = (staged.join(keys, "channel_name", "left")
              .withColumn("date_id", F.to_date("message_date"))
              .select(*FACT_COLUMNS))

@@ -20,14 +20,22 @@ from rxpulse.functions import dates, paths
 BOX_TYPE = "array<struct<bbox:array<double>,confidence:double,class_id:int,class_name:string>>"
 
 
+def is_image(path: Column) -> Column:
+    """Whether the path ends in an image extension, in any case."""
+    return paths.has_extension(path, lexicons.IMAGE_EXTENSIONS, case_sensitive=False)
+
+
+def message_id(path: Column) -> Column:
+    """The message an image belongs to: its file stem when that is all digits, else NULL."""
+    return paths.digits_to_long(paths.file_stem(path))
+
+
 def image_message_ids(images: DataFrame) -> DataFrame:
     """Per image file (jpg, jpeg, png, gif in any case): stem, message id, folders."""
     p = F.col("path")
-    rows = images.where(paths.has_extension(p, lexicons.IMAGE_EXTENSIONS, case_sensitive=False))
-    stem = paths.file_stem(p)
-    mid = paths.digits_to_long(stem)
-    return rows.select(
-        "path", stem.alias("stem"), mid.alias("message_id"), mid.isNull().alias("skipped"),
+    mid = message_id(p)
+    return images.where(is_image(p)).select(
+        "path", paths.file_stem(p).alias("stem"), mid.alias("message_id"), mid.isNull().alias("skipped"),
         paths.parent_folder(p).alias("channel_name"),
         F.when(paths.grandparent_folder(p).rlike(r"^\d{4}-\d{2}-\d{2}$"),
                paths.grandparent_folder(p).try_cast("date")).alias("scrape_date"))
@@ -86,21 +94,21 @@ def image_medical_relevance(detections: DataFrame, threshold: float = 0.5) -> Da
         "is_medical_content", F.col("medical_score") > threshold)
 
 
-DETECTION_RESULT_SCHEMA = (
-    "path string, detection_results " + BOX_TYPE + ", total_detections int, error string")
-
-
 def detect_objects(images: DataFrame, detector_factory: Callable[[], Callable[[bytes], list]],
                    threshold: float = 0.5) -> DataFrame:
-    """Run the caller's detector over image bytes as a distributed batch job.
+    """Run the caller's detector over the bytes in ``content`` as a distributed batch job.
+
+    The other columns come back beside ``detection_results``,
+    ``total_detections`` and ``error``; the bytes do not.
 
     ``detector_factory()`` is called once per task (a failure there aborts
     the job); the detector maps image bytes to a list of
     ``(bbox, confidence, class_id, class_name)`` tuples or dicts.  Boxes with
     ``confidence > threshold`` are kept in detector order.
     """
+    kept = images.drop("content")
+
     def run(batches: Iterator) -> Iterator:
-        import pandas as pd
         detect = detector_factory()
         for batch in batches:
             out_boxes, totals, errors = [], [], []
@@ -124,10 +132,12 @@ def detect_objects(images: DataFrame, detector_factory: Callable[[], Callable[[b
                     out_boxes.append([])
                     totals.append(0)
                     errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({"path": batch["path"], "detection_results": out_boxes,
-                                "total_detections": totals, "error": errors})
+            yield batch.drop(columns="content").assign(
+                detection_results=out_boxes, total_detections=totals, error=errors)
 
-    return images.select("path", "content").mapInPandas(run, DETECTION_RESULT_SCHEMA)
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema]
+    return images.select(*kept.columns, "content").mapInPandas(
+        run, ", ".join([*fields, f"detection_results {BOX_TYPE}", "total_detections int", "error string"]))
 
 
 def pending_images(images: DataFrame, detections: DataFrame) -> DataFrame:
@@ -144,22 +154,16 @@ def pending_images(images: DataFrame, detections: DataFrame) -> DataFrame:
         .select("path", "message_id", "reason")
 
 
-MEDICAL_ANALYSIS_FIELDS = ("medical_score", "medical_objects", "is_medical_content")
-
-
-def enrich_images(images: DataFrame, detector_factory: Callable[[], Callable[[bytes], list]],
-                  run_ts, threshold: float = 0.5) -> DataFrame:
-    """Detect objects in each image file and attach its medical analysis.
+def medical_analysis(found: DataFrame, run_ts, threshold: float = 0.5) -> DataFrame:
+    """Detector results with class confidences, medical score, medical objects and flag.
 
-    Gives ``image_path, detection_results, medical_analysis, processed_at``
-    (plus the per-image ``error``), where ``medical_analysis`` holds the
-    weighted score, the weighted objects and the medical flag.
+    ``found`` comes from ``detect_objects``; ``path`` is returned as ``image_path``.
     """
-    found = detect_objects(images, detector_factory, threshold)
-    objects = medical_objects(F.col("detection_results"))
-    score = medical_score(objects)
-    return found.select(
-        F.col("path").alias("image_path"), "detection_results",
-        F.struct(score.alias("medical_score"), objects.alias("medical_objects"),
-                 (score > 0.5).alias("is_medical_content")).alias("medical_analysis"),
-        dates.ntz_literal(run_ts).alias("processed_at"), "error")
+    scored = found.withColumn("medical_objects", medical_objects(F.col("detection_results"))).withColumn(
+        "medical_score", medical_score(F.col("medical_objects")))
+    own = [c for c in found.columns if c not in ("path", "detection_results", "total_detections", "error")]
+    return scored.select(
+        *own, F.col("path").alias("image_path"), "detection_results", "total_detections",
+        class_confidence(F.col("detection_results")).alias("confidence_scores"), "medical_score", "medical_objects",
+        (F.col("medical_score") > threshold).alias("is_medical_content"), "error",
+        dates.ntz_literal(run_ts).alias("processed_at"))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxpulse.operators import analytics, loading, models, quality, vision
+from rxpulse.operators import analytics, campaigns, forwards, loading, models, prices, quality, topics, vision
 from rxpulse.session import shared_dir
-from rxpulse.sources.tables import (COLLECTION_ATTEMPTS, DETECTIONS, ENRICHMENT, IMAGE_FILES,
+from rxpulse.sources.tables import (COLLECTION_ATTEMPTS, DETECTIONS, ENRICHMENT, FORWARDED_POSTS, IMAGE_FILES,
                                     LAKE_FILES, POSTS, read_table)
 
 
@@ -54,10 +54,6 @@ def pending_images(spark: SparkSession, root: str) -> DataFrame:
 
 # --- lake --------------------------------------------------------------------------
 
-def lake_row_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return loading.rejected_rows(loading.lake_messages(read_table(spark, root, LAKE_FILES)))
-
-
 def lake_validation(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     return quality.lake_validation(read_table(spark, root, LAKE_FILES), day)
 
@@ -182,5 +178,21 @@ def channel_growth_monthly(spark: SparkSession, root: str) -> DataFrame:
     return analytics.channel_growth_monthly(_posts(spark, root))
 
 
+def forward_chains(spark: SparkSession, root: str) -> DataFrame:
+    return forwards.forward_chains(read_table(spark, root, FORWARDED_POSTS))
+
+
+def advert_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.advert_campaigns(_posts(spark, root))
+
+
+def medicine_price_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return prices.medicine_price_comparison(_posts(spark, root))
+
+
+def message_topics(spark: SparkSession, root: str) -> DataFrame:
+    return topics.message_topics(_posts(spark, root))
+
+
 def detection_class_trend(spark: SparkSession, root: str) -> DataFrame:
     return analytics.detection_class_trend(read_table(spark, root, DETECTIONS))

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxpulse.functions import dates
-
 from rxpulse.operators import enrichment, export, loading, models, quality, vision
 from rxpulse.operators.keys import assign_sequential_ids, max_value
 from rxpulse.session import shared_dir
 from rxpulse.sources import export as lake_export
+from rxpulse.sources import tables
 
 DETECTION_COLUMNS = ["id", "message_id", "image_path", "detection_results", "processed_at"]
 
@@ -116,19 +116,18 @@ def detect_and_upsert(spark: SparkSession, images: DataFrame, stored: DataFrame,
 
     Files with an image extension whose stem is not all digits are listed
     as skipped.  Per image, boxes above ``threshold`` are kept; a failing
-    image gives an empty list and an error row.  The run's results are saved
-    as JSON under ``<work_root>/detections/<run stamp>``.  Within the run the
+    image gives an empty list and an error row.  The run's results, medical
+    analysis included, are saved as JSON under ``<work_root>/detections/<run stamp>``.  Within the run the
     largest path of a message wins; matched rows keep id and image path.
     """
     shared_dir(spark)
     stamp = _stamp(run_ts)
-    ids = vision.image_message_ids(images.select("path"))
-    skipped = ids.where(F.col("skipped")).select("path", "stem")
+    skipped = vision.image_message_ids(images.select("path")).where("skipped").select("path", "stem")
     skipped.write.mode("overwrite").parquet(f"{work_root}/skipped_images/{stamp}")
-    todo = images.join(ids.where(~F.col("skipped")).select("path", "message_id"), "path")
-    found = vision.detect_objects(todo.select("path", "content"), detector_factory, threshold)
-    found = found.join(ids.select("path", "message_id"), "path").checkpoint(eager=True)
-    found.write.mode("overwrite").json(f"{work_root}/detections/{stamp}")
+    todo = images.where(vision.is_image(F.col("path"))).select(
+        "path", vision.message_id(F.col("path")).alias("message_id"), "content").where("message_id IS NOT NULL")
+    found = vision.detect_objects(todo, detector_factory, threshold).checkpoint(eager=True)
+    save_run(vision.medical_analysis(found, run_ts), work_root, run_ts)
     errors = found.where(F.col("error").isNotNull()).select("path", "message_id", "error")
     batch = (found.groupBy("message_id")
              .agg(F.max_by(F.struct("path", "detection_results"), F.col("path")).alias("b"))
@@ -142,6 +141,49 @@ def detect_and_upsert(spark: SparkSession, images: DataFrame, stored: DataFrame,
     return DetectionResult(updated.unionByName(fresh), skipped, errors, found.count())
 
 
+def save_run(analysed: DataFrame, work_root: str, run_ts: datetime) -> None:
+    """Save one run's image results as JSON, NULLs included."""
+    analysed.write.mode("overwrite").option("ignoreNullFields", False).json(f"{work_root}/detections/{_stamp(run_ts)}")
+
+
+def analyse_images(images: DataFrame, detector_factory: Callable, run_ts: datetime, work_root: str,
+                   threshold: float = 0.5) -> DataFrame:
+    """Detect objects in every image file, whatever its name, and save the results with their medical analysis."""
+    shared_dir(images.sparkSession)
+    todo = images.where(vision.is_image(F.col("path"))).select("path", "content")
+    found = vision.detect_objects(todo, detector_factory, threshold).checkpoint(eager=True)
+    analysed = vision.medical_analysis(found, run_ts)
+    save_run(analysed, work_root, run_ts)
+    return analysed
+
+
+# --- later edits --------------------------------------------------------------------
+
+def merge_edits(spark: SparkSession, files: DataFrame, posts: DataFrame, root: str) -> DataFrame:
+    """Bring the loaded messages up to date with edits in the lake; returns the written table.
+
+    Every run that finds edits writes the whole table as a new version below
+    ``<root>/channel_posts``, and the rows it replaced below ``<root>/history``.
+    The next run starts from the last complete version.  A run that was cut
+    short left none and is simply repeated.
+    """
+    def table(version):
+        return f"{root}/channel_posts/version={version}"
+
+    version = 0
+    while path_exists(spark, f"{table(version + 1)}/_SUCCESS"):
+        version += 1
+    current = spark.read.parquet(table(version)) if version else posts
+    current = current.select(*loading.LOADED_COLUMNS)
+    edits = tables.stored(loading.latest_versions(loading.lake_messages(files)), "lake-versions")
+    replaced = loading.outdated_messages(current, edits)
+    if version and replaced.isEmpty():
+        return current
+    replaced.write.mode("overwrite").parquet(f"{root}/history/version={version + 1}")
+    loading.apply_edits(current, edits).write.mode("overwrite").parquet(table(version + 1))
+    return spark.read.parquet(table(version + 1))
+
+
 # --- warehouse ------------------------------------------------------------------------
 
 CHANNEL_COLUMNS = ["channel_id", "channel_name", "chat_id", "chat_title", "created_at", "updated_at"]
@@ -152,6 +194,41 @@ WAREHOUSE_MODELS = ["stg_telegram_messages", "dim_channels", "dim_dates", "fct_m
                     "fct_medical_insights"]
 
 
+def _publish_new(spark: SparkSession, path: str, key: str, build: Callable) -> DataFrame:
+    """Append to the table at ``path`` the rows of ``build(present rows or None)`` whose ``key`` it lacks."""
+    present = spark.read.parquet(path) if path_exists(spark, path) else None
+    rows = build(present)
+    if present is not None:
+        rows = rows.join(present.select(key), key, "left_anti").select(*present.columns)
+    rows.checkpoint(eager=True).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def publish_channels(spark: SparkSession, staged: DataFrame, root: str, run_ts: datetime) -> DataFrame:
+    """The written channel dimension; channels that it holds already keep their rows and numbers."""
+    return _publish_new(spark, f"{root}/dim_channels", "channel_name",
+                        lambda present: models.channel_dimension(staged, run_ts, present).select(*CHANNEL_COLUMNS))
+
+
+def publish_dates(spark: SparkSession, staged: DataFrame, root: str) -> DataFrame:
+    """The written calendar dimension."""
+    return _publish_new(spark, f"{root}/dim_dates", "date_id",
+                        lambda present: models.date_dimension(staged, present).select(*DATE_COLUMNS))
+
+
+def publish_facts(spark: SparkSession, staged: DataFrame, channels: DataFrame, root: str) -> DataFrame:
+    """The written message facts."""
+    return _publish_new(spark, f"{root}/fct_messages", "message_id",
+                        lambda present: models.message_facts(staged, channels).select(*models.FACT_COLUMNS))
+
+
+def publish_insights(spark: SparkSession, posts: DataFrame, enrichment_rows: DataFrame, root: str) -> DataFrame:
+    """The written insight mart, built anew."""
+    path = f"{root}/fct_medical_insights"
+    models.medical_insights(posts, enrichment_rows).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def build_warehouse(spark: SparkSession, posts: DataFrame, enrichment_rows: DataFrame,
                     root: str, run_ts: datetime) -> DataFrame:
     """Build staging, both dimensions, facts and insights under ``root``.
@@ -163,38 +240,11 @@ def build_warehouse(spark: SparkSession, posts: DataFrame, enrichment_rows: Data
     shared_dir(spark)
     staged = models.staged_messages(posts)
     staged.createOrReplaceTempView("stg_telegram_messages")
-
-    def table(name):
-        path = f"{root}/{name}"
-        return (spark.read.parquet(path) if path_exists(spark, path) else None), path
-
-    old_channels, channels_path = table("dim_channels")
-    channels = models.channel_dimension(staged, run_ts, old_channels)
-    if old_channels is not None:
-        channels = channels.join(old_channels.select("channel_name"), "channel_name", "left_anti")
-    channels = channels.select(*CHANNEL_COLUMNS).checkpoint(eager=True)
-    channels.write.mode("append").parquet(channels_path)
-    all_channels = spark.read.parquet(channels_path)
-
-    old_dates, dates_path = table("dim_dates")
-    calendar = models.date_dimension(staged, old_dates)
-    if old_dates is not None:
-        calendar = calendar.join(old_dates.select("date_id"), "date_id", "left_anti")
-    calendar.select(*DATE_COLUMNS).checkpoint(eager=True).write.mode("append").parquet(dates_path)
-
-    old_facts, facts_path = table("fct_messages")
-    facts = models.message_facts(staged, all_channels)
-    if old_facts is not None:
-        facts = facts.join(old_facts.select("message_id"), "message_id", "left_anti")
-    facts.select(*models.FACT_COLUMNS).checkpoint(eager=True).write.mode("append").parquet(facts_path)
-
-    insights = models.medical_insights(posts, enrichment_rows)
-    insights.write.mode("overwrite").parquet(f"{root}/fct_medical_insights")
-
-    counts = [("stg_telegram_messages", staged)] + [
-        (name, spark.read.parquet(f"{root}/{name}")) for name in WAREHOUSE_MODELS[1:]]
+    channels = publish_channels(spark, staged, root, run_ts)
+    built = [staged, channels, publish_dates(spark, staged, root), publish_facts(spark, staged, channels, root),
+             publish_insights(spark, posts, enrichment_rows, root)]
     out = None
-    for name, df in counts:
+    for name, df in zip(WAREHOUSE_MODELS, built):
         one = df.agg(F.lit(name).alias("model"), F.count(F.lit(1)).alias("row_count"))
         out = one if out is None else out.unionByName(one)
     return out

@@ -26,20 +26,7 @@ def staged_messages(spark: SparkSession, root: str) -> DataFrame:
     return _staged(spark, root)
 
 
-def channel_dimension(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    return models.channel_dimension(_staged(spark, root), run_ts)
-
-
-def date_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return models.date_dimension(_staged(spark, root))
-
-
-def message_facts(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    staged = _staged(spark, root)
-    return models.message_facts(staged, models.channel_dimension(staged, run_ts))
-
-
-def medical_insights(spark: SparkSession, root: str) -> DataFrame:
+def _insights(spark: SparkSession, root: str) -> DataFrame:
     return models.medical_insights(_posts(spark, root), read_table(spark, root, ENRICHMENT))
 
 
@@ -65,7 +52,7 @@ def list_messages(spark: SparkSession, root: str, skip: int = 0, limit: int = 10
 
 def list_medical_insights(spark: SparkSession, root: str, skip: int = 0, limit: int = 100,
                           channel_name: str | None = None) -> DataFrame:
-    return search.list_medical_insights(medical_insights(spark, root), skip, limit, channel_name)
+    return search.list_medical_insights(_insights(spark, root), skip, limit, channel_name)
 
 
 def list_enriched_messages(spark: SparkSession, root: str, limit: int = 100,

@@ -8,20 +8,21 @@ an object detector take a ``detector_factory``.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rxpulse.functions import dates
-from rxpulse.operators import export, models
+from rxpulse.operators import export, loading, models, sharing, volume_alerts
 from rxpulse.operators.loading import LOADED_COLUMNS
 from rxpulse.plans import jobs
 from rxpulse.plans.reporting import DEFAULT_RUN_TS
 from rxpulse.session import scratch_path
 from rxpulse.sources import jdbc
 from rxpulse.sources.tables import (DETECTIONS, ENRICHMENT, EXPORTED_POSTS, IMAGE_FILES, LAKE_FILES,
-                                    POSTS, read_table)
+                                    POSTS, materialize, read_table)
 
 
 def _loaded(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -74,6 +75,66 @@ def image_detection_job(spark: SparkSession, root: str, detector_factory: Callab
     return spark.read.parquet(f"{out}/image_detections")
 
 
+def image_medical_run(spark: SparkSession, root: str, detector_factory: Callable,
+                      run_ts: datetime = DEFAULT_RUN_TS, out: str | None = None) -> DataFrame:
+    """Objects and medical relevance of every image in the lake, saved as one run's results."""
+    return jobs.analyse_images(read_table(spark, root, IMAGE_FILES), detector_factory, run_ts,
+                               out or scratch_path(spark, "image-run"))
+
+
+def message_edit_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Loaded messages with the edits that were collected later; replaced versions go to a history table."""
+    return jobs.merge_edits(spark, read_table(spark, root, LAKE_FILES), read_table(spark, root, POSTS),
+                            out or scratch_path(spark, "message-edits"))
+
+
+def lake_row_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Lake messages that cannot be stored, with every reason, as written to the quarantine."""
+    rejects = loading.rejected_rows(loading.lake_messages(read_table(spark, root, LAKE_FILES)))
+    return materialize(rejects, "quarantine", "table", out or scratch_path(spark, "rejects"))
+
+
+def posting_volume_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Written alerts for days on which a channel posted far more or far less than usual."""
+    alerts = volume_alerts.posting_volume_alerts(read_table(spark, root, POSTS))
+    return materialize(alerts, "posting_volume_alerts", "table", out or scratch_path(spark, "volume-alerts"))
+
+
+def pseudonymised_export(spark: SparkSession, root: str, secret: str | None = None, out: str | None = None) -> DataFrame:
+    """Written copy of the messages without sender identities, handles and phone numbers.
+
+    Copies made with the same ``secret`` have the same sender keys.  Without
+    one, each copy gets keys of its own, which nobody can recompute.
+    """
+    shared = sharing.pseudonymised(read_table(spark, root, POSTS), secret or secrets.token_hex(32))
+    return materialize(shared, "shared_messages", "table", out or scratch_path(spark, "shared-messages"))
+
+
+def channel_dimension(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, out: str | None = None) -> DataFrame:
+    """The channel dimension, written below ``out``; channels already there keep their rows."""
+    return jobs.publish_channels(spark, models.staged_messages(read_table(spark, root, POSTS)),
+                                 out or scratch_path(spark, "warehouse"), run_ts)
+
+
+def date_dimension(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The calendar dimension, written below ``out``."""
+    return jobs.publish_dates(spark, models.staged_messages(read_table(spark, root, POSTS)),
+                              out or scratch_path(spark, "warehouse"))
+
+
+def message_facts(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, out: str | None = None) -> DataFrame:
+    """The message facts and the channels they refer to, written below ``out``."""
+    out = out or scratch_path(spark, "warehouse")
+    staged = models.staged_messages(read_table(spark, root, POSTS))
+    return jobs.publish_facts(spark, staged, jobs.publish_channels(spark, staged, out, run_ts), out)
+
+
+def medical_insights(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The insight mart, written below ``out``."""
+    return jobs.publish_insights(spark, read_table(spark, root, POSTS), read_table(spark, root, ENRICHMENT),
+                                 out or scratch_path(spark, "warehouse"))
+
+
 def warehouse_build(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS,
                     out: str | None = None) -> DataFrame:
     """Model row counts after building the warehouse from the loaded tables."""

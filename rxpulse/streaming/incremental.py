@@ -1,21 +1,24 @@
 """Load lake files as they arrive, with a checkpoint, and derive alerts and counts.
 
-The stream reads whole files (oldest modification time first) and hands
-each micro-batch to ``foreachBatch``, which applies the batch load rules:
-rejects to quarantine, first occurrence per key, keys already stored
-skipped, new ids after the largest stored id.
-
-Exactly-once without a transactional sink: every output of batch ``n`` is
-written to its own ``batch=n`` folder in overwrite mode, and batch ``n``
-computes against the base table plus every *other* batch folder.  A batch
-replayed after a crash therefore recomputes identical rows and replaces
-its own folder, so nothing is lost or doubled, however often the job is
-stopped and restarted from its checkpoint.  No watermark is used: old
-messages are accepted however late they arrive.
+Each micro-batch goes through ``foreachBatch`` and the rules of the batch
+load: rejects to quarantine, first occurrence per key, keys loaded before the
+stream skipped, new ids after the largest one given out.
+
+A batch never looks at the rows of earlier ones.  Appended rows carry the file
+and position they come from, and readers keep the earliest row of each key.
+So the table does not depend on how files are split into batches or in which
+order they arrive, and a batch costs the same after a year as on the first day.
+
+Every output of batch ``n`` is written to its own ``batch=n`` folder in
+overwrite mode.  A batch replayed after a crash recomputes identical rows and
+replaces its own folder, so nothing is lost or doubled, however often the job
+is stopped and restarted.  No watermark is used: old messages are accepted
+however late they arrive.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -25,9 +28,11 @@ from pyspark.sql import functions as F
 from rxpulse import lexicons
 from rxpulse.functions import dates, text
 from rxpulse.operators import loading
-from rxpulse.operators.keys import assign_sequential_ids, max_value
+from rxpulse.operators.keys import assign_sequential_ids, first_per_key, max_value
 from rxpulse.session import shared_dir
 
+ORIGIN = ["file_path", "position"]
+
 
 @dataclass
 class StreamPaths:
@@ -46,8 +51,8 @@ class StreamPaths:
         return f"{self.root}/alerts"
 
     @property
-    def daily_counts(self) -> str:
-        return f"{self.root}/daily_counts"
+    def last_ids(self) -> str:
+        return f"{self.root}/last_ids"
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -65,75 +70,81 @@ LOADED_SCHEMA = ("id long, message_id long, chat_id long, chat_title string, sen
                  "message_text string, message_date timestamp_ntz, has_media boolean, media_type string, "
                  "media_path string, reply_to_msg_id long, forward_from string, scraped_at timestamp_ntz, "
                  "channel_name string, raw_data string, created_at timestamp_ntz")
-ALERT_SCHEMA = "message_id long, channel_name string, chat_title string, message_date timestamp_ntz, matched array<string>"
-COUNT_SCHEMA = "channel_name string, day date, new_messages long"
+APPENDED_SCHEMA = LOADED_SCHEMA + ", file_path string, position int"
+ALERT_SCHEMA = ("message_id long, channel_name string, chat_title string, message_date timestamp_ntz, "
+                "matched array<string>, file_path string, position int")
 
 
-def _batch_writer(spark: SparkSession, base: DataFrame, paths: StreamPaths, run_ts: datetime,
-                  keys: tuple[str, ...]):
-    # The base table does not change while the stream runs: take its largest
-    # id once instead of scanning it in every micro-batch.
+def _batch_writer(spark: SparkSession, base: DataFrame, paths: StreamPaths, run_ts: datetime, keys: Sequence[str]):
+    # The base table does not change while the stream runs: take its largest id once.
     base_max = max_value(base, "id")
 
     def handle(files: DataFrame, batch_id: int) -> None:
-        others = _read_batches(spark, paths.appended, LOADED_SCHEMA).where(F.col("batch") != batch_id)
-        existing = base.select(*loading.LOADED_COLUMNS).unionByName(others.drop("batch"))
-        start = max(base_max, max_value(others, "id"))
+        def put(rows: DataFrame, folder: str) -> DataFrame:
+            rows.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+            return spark.read.schema(rows.schema).parquet(f"{folder}/batch={batch_id}")
+
+        start = base_max
+        if batch_id > 0:
+            start = max(start, max_value(spark.read.parquet(f"{paths.last_ids}/batch={batch_id - 1}"), "last_id"))
         prepared = loading.lake_messages(files).checkpoint(eager=True)
-        loading.rejected_rows(prepared).write.mode("overwrite").parquet(f"{paths.quarantine}/batch={batch_id}")
-        fresh = loading.new_messages(existing, prepared, keys)
-        numbered = assign_sequential_ids(fresh, ["file_path", "position"], start)
-        rows = numbered.withColumn("created_at", dates.ntz_literal(run_ts)) \
-            .select(*loading.LOADED_COLUMNS)
-        rows.write.mode("overwrite").parquet(f"{paths.appended}/batch={batch_id}")
-        written = spark.read.parquet(f"{paths.appended}/batch={batch_id}")
-        matched = text.words_present(F.col("_low"), lexicons.HIGH_URGENCY_WORDS, lowered_input=True)
-        (written.withColumn("_low", text.lowered(F.col("message_text")))
-         .select("message_id", "channel_name", "chat_title", "message_date", matched.alias("matched"))
-         .where(F.size("matched") > 0)
-         .write.mode("overwrite").parquet(f"{paths.alerts}/batch={batch_id}"))
-        (written.groupBy("channel_name", F.to_date("message_date").alias("day"))
-         .agg(F.count(F.lit(1)).alias("new_messages"))
-         .write.mode("overwrite").parquet(f"{paths.daily_counts}/batch={batch_id}"))
+        put(loading.rejected_rows(prepared), paths.quarantine)
+        fresh = assign_sequential_ids(loading.new_messages(base, prepared, keys), ORIGIN, start)
+        appended = put(fresh.withColumn("created_at", dates.ntz_literal(run_ts)).select(*loading.LOADED_COLUMNS, *ORIGIN),
+                       paths.appended)
+        matched = text.words_present(F.col("message_text"), lexicons.HIGH_URGENCY_WORDS)
+        put(appended.select("message_id", "channel_name", "chat_title", "message_date", matched.alias("matched"), *ORIGIN)
+            .where(F.size("matched") > 0), paths.alerts)
+        put(appended.agg(F.coalesce(F.max("id"), F.lit(start)).alias("last_id")), paths.last_ids)
     return handle
 
 
-def start_incremental_load(spark: SparkSession, lake_glob: str, base: DataFrame, out_root: str,
-                           checkpoint: str, run_ts: datetime, max_files_per_trigger: int | None = None,
-                           available_now: bool = True, keys: tuple[str, ...] = ("message_id",)):
-    """Start the stream over files matching ``lake_glob``; returns the query.
+def lake_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Whole files as they arrive anywhere below ``folder``."""
+    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(folder).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content"))
+
+
+def start_incremental_load(spark: SparkSession, files: DataFrame, base: DataFrame, out_root: str,
+                           checkpoint: str, run_ts: datetime, available_now: bool = True,
+                           keys: Sequence[str] = ("message_id",)):
+    """Start loading a stream of lake files (``file_path``, ``content``); returns the query.
 
     ``base`` is the loaded table before the stream started; outputs go
     below ``out_root``.  With ``available_now`` the query processes what has
     arrived and stops; otherwise it keeps running.
     """
     shared_dir(spark)
-    reader = spark.readStream.format("text").option("wholetext", True)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(lake_glob).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        F.col("value").alias("content"))
     writer = (files.writeStream.foreachBatch(_batch_writer(spark, base, StreamPaths(out_root), run_ts, keys))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def loaded_table(spark: SparkSession, base: DataFrame, out_root: str) -> DataFrame:
-    """The loaded table: base rows plus every batch's appended rows."""
-    appended = _read_batches(spark, StreamPaths(out_root).appended, LOADED_SCHEMA).drop("batch")
-    return base.select(*loading.LOADED_COLUMNS).unionByName(appended)
+def appended_messages(spark: SparkSession, out_root: str, keys: Sequence[str] = ("message_id",)) -> DataFrame:
+    """The messages added by the stream, each from the earliest place in the lake that holds it."""
+    rows = _read_batches(spark, StreamPaths(out_root).appended, APPENDED_SCHEMA).drop("batch")
+    return first_per_key(rows, keys, ORIGIN)
+
+
+def loaded_table(spark: SparkSession, base: DataFrame, out_root: str, keys: Sequence[str] = ("message_id",)) -> DataFrame:
+    """The loaded table: base rows plus the stream's messages."""
+    return base.select(*loading.LOADED_COLUMNS).unionByName(
+        appended_messages(spark, out_root, keys).select(*loading.LOADED_COLUMNS))
 
 
-def urgent_alerts(spark: SparkSession, out_root: str) -> DataFrame:
-    """Every alert written so far (one per alerting message)."""
-    return _read_batches(spark, StreamPaths(out_root).alerts, ALERT_SCHEMA).drop("batch")
+def urgent_alerts(spark: SparkSession, out_root: str, keys: Sequence[str] = ("message_id",)) -> DataFrame:
+    """One alert per urgent message; alerts of versions that an earlier place in the lake replaced are left out."""
+    alerts = _read_batches(spark, StreamPaths(out_root).alerts, ALERT_SCHEMA).drop("batch")
+    rows = _read_batches(spark, StreamPaths(out_root).appended, APPENDED_SCHEMA).select(*keys, *ORIGIN)
+    return alerts.join(first_per_key(rows, keys, ORIGIN).select(*ORIGIN), ORIGIN, "left_semi").drop(*ORIGIN)
 
 
-def channel_daily_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    """Running new-message counts per channel and day, summed over batches."""
-    deltas = _read_batches(spark, StreamPaths(out_root).daily_counts, COUNT_SCHEMA)
-    return deltas.groupBy("channel_name", "day").agg(F.sum("new_messages").cast("long").alias("new_messages"))
+def channel_daily_counts(spark: SparkSession, out_root: str, keys: Sequence[str] = ("message_id",)) -> DataFrame:
+    """New messages so far per channel and day."""
+    rows = _read_batches(spark, StreamPaths(out_root).appended, APPENDED_SCHEMA).select(
+        *dict.fromkeys([*keys, "channel_name", "message_date", *ORIGIN]))
+    return first_per_key(rows, keys, ORIGIN).groupBy("channel_name", F.to_date("message_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("new_messages"))

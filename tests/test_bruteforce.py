@@ -14,7 +14,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from rxpulse import lexicons
-from rxpulse.plans import inspection
+from rxpulse.plans import inspection, runs
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -195,7 +195,7 @@ def test_lake_rejects_match_json_module(spark, sf001, lake):
                     reasons.append(f"too_long:{k}")
             if reasons:
                 want[(f["file_path"], pos)] = reasons
-    got = {(r["file_path"], r["position"]): r["reasons"] for r in inspection.lake_row_rejects(spark, sf001).collect()}
+    got = {(r["file_path"], r["position"]): r["reasons"] for r in runs.lake_row_rejects(spark, sf001).collect()}
     assert got == want
 
 
@@ -256,9 +256,8 @@ def _python_iso(text):
 @pytest.mark.parametrize("by_channel", [False, True])
 def test_batch_load_matches_python(spark, sf001, lake, posts, tmp_path, by_channel):
     import datetime as dt
-    from rxpulse.plans import runs
     run_ts = dt.datetime(2026, 1, 10)
-    rejected = {(r["file_path"], r["position"]) for r in inspection.lake_row_rejects(spark, sf001).collect()}
+    rejected = {(r["file_path"], r["position"]) for r in runs.lake_row_rejects(spark, sf001).collect()}
 
     def key(m):
         channel = m.get("channel_name") if isinstance(m, dict) else m["channel_name"]

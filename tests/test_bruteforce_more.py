@@ -71,7 +71,7 @@ def test_lake_inventory_matches_python(spark, folder, lake):
 
 def test_load_report_matches_python(spark, folder, lake):
     rejected = {(r["file_path"], r["position"]): r["reasons"]
-                for r in inspection.lake_row_rejects(spark, folder).collect()}
+                for r in runs.lake_row_rejects(spark, folder).collect()}
     stored = {r["message_id"] for r in spark.read.parquet(f"{folder}/channel_posts.parquet").select("message_id").collect()}
     seen = set()
     want = {}

@@ -177,8 +177,9 @@ def test_enrich_images_isolates_failures(spark):
 
     images = spark.createDataFrame([("a/1.jpg", bytearray(b"\xff\xd8x")), ("a/2.jpg", bytearray(b""))],
                                    "path string, content binary")
-    got = {r["image_path"]: r for r in vision.enrich_images(images, factory, RUN).collect()}
+    found = vision.detect_objects(images, factory)
+    got = {r["image_path"]: r for r in vision.medical_analysis(found, RUN).collect()}
     assert [b["class_name"] for b in got["a/1.jpg"]["detection_results"]] == ["bottle", "car"]
-    assert got["a/1.jpg"]["medical_analysis"]["medical_score"] == 0.9 * 0.8
-    assert got["a/1.jpg"]["medical_analysis"]["is_medical_content"] is True
+    assert got["a/1.jpg"]["medical_score"] == 0.9 * 0.8
+    assert got["a/1.jpg"]["is_medical_content"] is True
     assert got["a/2.jpg"]["detection_results"] == [] and "empty" in got["a/2.jpg"]["error"]

@@ -7,7 +7,8 @@ per-channel top-k limits rows before the shuffle, and no report runs Python.
 
 import pytest
 
-from rxpulse.plans import inspection, reporting
+from rxpulse.operators import loading, models
+from rxpulse.plans import inspection, reporting, runs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -36,7 +37,9 @@ def test_one_pass_reports_scan_once(spark, sf001, name):
 
 
 def test_fact_join_broadcasts_the_dimension(spark, sf001):
-    plan = plan_text(reporting.message_facts(spark, sf001))
+    staged = reporting.staged_messages(spark, sf001)
+    channels = runs.channel_dimension(spark, sf001)
+    plan = plan_text(models.message_facts(staged, channels))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
 
@@ -57,21 +60,25 @@ def test_listing_uses_top_k_not_a_full_sort(spark, sf001):
 
 
 @pytest.mark.parametrize("name", ["top_products", "message_text_tags", "search_ranked", "overall_statistics",
-                                  "channel_engagement", "date_dimension"])
+                                  "channel_engagement", "daily_volume"])
 def test_reports_stay_in_the_jvm(spark, sf001, name):
     plan = plan_text(getattr(reporting, name)(spark, sf001))
     assert not any(node in plan for node in PYTHON_NODES)
 
 
 @pytest.mark.parametrize("name", ["lake_validation", "image_medical_relevance", "near_duplicate_posts",
-                                  "cross_channel_reposts", "lake_row_rejects"])
+                                  "cross_channel_reposts"])
 def test_analyses_stay_in_the_jvm(spark, sf001, name):
     plan = plan_text(getattr(inspection, name)(spark, sf001))
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_rejects_stay_in_the_jvm(spark, sf001):
+    plan = plan_text(loading.rejected_rows(loading.lake_messages(spark.read.parquet(f"{sf001}/lake_files.parquet"))))
+    assert not any(node in plan for node in PYTHON_NODES)
+
+
 def test_new_batch_probes_stored_keys_without_shuffling_them(spark, sf001):
-    from rxpulse.operators import loading
     files = spark.read.parquet(f"{sf001}/lake_files.parquet")
     posts = spark.read.parquet(f"{sf001}/channel_posts.parquet")
     plan = plan_text(loading.new_messages(posts, loading.lake_messages(files)))
@@ -81,7 +88,6 @@ def test_new_batch_probes_stored_keys_without_shuffling_them(spark, sf001):
 
 
 def test_new_batch_pushes_its_key_range_into_the_stored_scan(spark, sf001):
-    from rxpulse.operators import loading
     files = spark.read.parquet(f"{sf001}/lake_files.parquet")
     posts = spark.read.parquet(f"{sf001}/channel_posts.parquet")
     plan = plan_text(loading.new_messages(posts, loading.lake_messages(files)))
