@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxpulse.llm import line_labels, ngram_join, packing, secret_scan, source_mixing, tokens
-from rxpulse.llm.storage import small_batches, stored
-from rxpulse.sources.tables import read_table
+from rxpulse.llm.storage import small_batches
+from rxpulse.sources.tables import read_table, stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
