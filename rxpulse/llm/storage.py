@@ -1,21 +1,8 @@
-"""Intermediate tables that outlive the executors that computed them."""
+"""How rows travel to Python."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from rxpulse.session import scratch_path
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and return the written table.
-
-    Later steps read the files, so a lost executor costs no recomputation and
-    no step runs twice.  Each call makes a folder of its own.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from pyspark.sql import SparkSession
 
 
 def small_batches(spark: SparkSession, rows: int = 1000) -> None:
