@@ -6,7 +6,7 @@ with the same columns; the last returns where each piece of text goes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxpulse.llm import line_labels, ngram_join, packing, secret_scan, source_mixing, tokens
@@ -21,13 +21,22 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return docs.where(line_labels.line_quality("text", model)["kept"])
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Store the documents with a number ``_row`` each, as ids may be NULL or repeat."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id in each group that shares 80% of its 5-word n-grams, and one row of each id."""
+    """Keep one document, of the smallest id, in each group that shares 80% of its 5-word n-grams."""
     small_batches(spark)
-    groups = ngram_join.similar_documents(docs)
-    kept = groups.where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    nth = F.row_number().over(Window.partitionBy("_kept").orderBy(*docs.columns))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept"))).withColumn("_nth", nth).where("_nth = 1").select(docs.columns)
+    rows = numbered(docs)
+    groups = ngram_join.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_member"), "component_id")
+    names = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("hash"),
+                                 "_row").alias("_name"), "_row")
+    kept = names.join(groups, F.col("_row") == F.col("_member")).groupBy("component_id").agg(F.min("_name").alias("_first")).select(
+        F.col("_first._row").alias("_row"))
+    return rows.join(kept, "_row").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,10 +52,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Each document is taken once at least and twice at most.  A last pass that
     would cut a document takes it whole.
     """
-    order = source_mixing.training_order(docs, least=1.0).select(
-        F.col("doc_id").alias("_doc"), F.explode(F.when(F.size("passes") > 0, F.col("passes")["position"]).otherwise(
+    rows = numbered(docs)
+    order = source_mixing.training_order(rows, least=1.0, also=("_row",)).select(
+        "_row", F.explode(F.when(F.size("passes") > 0, F.col("passes")["position"]).otherwise(
             F.array(F.lit(1.0)))).alias("_position"))
-    return docs.join(order, F.col("doc_id").eqNullSafe(F.col("_doc"))).orderBy("_position", "doc_id").select(docs.columns)
+    return rows.join(order, "_row").orderBy("_position", "doc_id").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

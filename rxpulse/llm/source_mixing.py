@@ -72,7 +72,7 @@ def position(done: Column, start: Column, end: Column) -> Column:
 
 
 def training_order(docs: DataFrame, weights: DataFrame | None = None, share: float = 1.5, least: float = 0.0,
-                   most: float = 2.0, seed: int = 0) -> DataFrame:
+                   most: float = 2.0, seed: int = 0, also: tuple[str, ...] = ()) -> DataFrame:
     """Place every pass over every document in training order.
 
     Needs ``doc_id``, ``text`` and ``source``.  Returns one row per document:
@@ -86,9 +86,10 @@ def training_order(docs: DataFrame, weights: DataFrame | None = None, share: flo
     document there.  Weights move evenly from ``weight`` at the start to ``end_weight``
     at the end; without that column they move to the mean, so heavy sources
     fade and light ones grow.  NULL is a source of its own; NULL texts have
-    size 0.  Repeated rows are separate documents.
+    size 0.  Repeated rows are separate documents.  Columns named in ``also`` are
+    returned too.
     """
-    slim = stored(docs.select("doc_id", "source", word_count("text").alias("size"),
+    slim = stored(docs.select("doc_id", *also, "source", word_count("text").alias("size"),
                               F.xxhash64("doc_id", F.lit(seed)).bitwiseAND(F.lit(2**63 - 1)).alias("_order")), "sizes")
     sizes = slim.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = pattern_weights(sizes) if weights is None else weights
@@ -111,6 +112,6 @@ def training_order(docs: DataFrame, weights: DataFrame | None = None, share: flo
     passes = F.filter(F.transform(F.sequence(F.lit(0), F.lit(max(0, -int(-most // 1) - 1))), taken_from),
                       lambda p: p["words"] > 0)
     return placed.select(
-        "doc_id", "source", "size", "source_size", "target", passes.alias("passes")).withColumn(
+        "doc_id", *also, "source", "size", "source_size", "target", passes.alias("passes")).withColumn(
         "taken", F.aggregate("passes", F.lit(0).cast("long"), lambda a, p: a + p["words"])).orderBy(
         F.coalesce(F.get("passes", F.lit(0))["position"], F.lit(2.0)), "doc_id")
