@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxpulse.llm.ordering import sample_hash, sample_limit
 from rxpulse.llm.words import mixed
 
 UNKNOWN = "und"
@@ -122,8 +123,8 @@ def train(docs: DataFrame, per_language: int = 400) -> LanguageModel:
     totals = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
     if not totals:
         return fit([])
-    limits = F.create_map(*[F.lit(x) for k, n in totals.items() for x in (k, int(1_000_000 * min(1, per_language / n)))])
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limits[F.col("lang")])
+    limits = F.create_map(*[F.lit(x) for k, n in totals.items() for x in (k, sample_limit(per_language, n))])
+    sample = docs.where(sample_hash("doc_id", "text") <= limits[F.col("lang")])
 
     @F.udf("struct<at:binary,value:binary>")
     def shares(text):

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxpulse.llm.ordering import sample_hash, sample_limit
 from rxpulse.llm.words import WORD, repeated_window_words, slices, word_hashes
 
 SYMBOLS = "#*$%&|<>"
@@ -148,8 +149,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> LineModel:
     total = labels.count()
     if not total:
         return fit([])
-    part = min(1.0, sample / total)
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
+    chosen = labels.where(sample_hash("doc_id") <= sample_limit(sample, total))
 
     @F.udf("array<int>")
     def features(text):

@@ -1,13 +1,25 @@
-"""Running totals over very large groups, without putting a group into one task."""
+"""Running totals over very large groups, without putting a group into one task, and samples by hash."""
 
 from __future__ import annotations
 
 from math import isqrt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+LARGEST = 2**63 - 1
+
+
+def sample_limit(wanted: int, total: int) -> int:
+    """The ``sample_hash`` up to which about ``wanted`` of ``total`` rows lie; all rows if there are no more."""
+    return LARGEST * wanted // max(wanted, total)
+
+
+def sample_hash(*columns: str) -> Column:
+    return F.xxhash64(*columns).bitwiseAND(F.lit(LARGEST))
+
+
 def running_total(rows: DataFrame, group: list[str], order: str, value: str, total: str) -> DataFrame:
     """Add ``total``: the sum of ``value`` over the rows of the same group that come before this one.
 
