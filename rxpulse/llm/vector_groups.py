@@ -38,23 +38,22 @@ def unit_vectors(column: pa.Array, width: int) -> np.ndarray:
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
-    """One row per ``vec_id``: how many others are linked to it, and the group that links connect it to.
+    """One row per vector: how many others are linked to it, and the group that links connect it to.
 
     Two vectors link if their cosine is at least ``cosine``, in double
     precision.  Vectors that are NULL, empty, zero or hold NULL or non-finite
-    components link with nothing, and so do vectors of different length.  Of
-    repeated ids the smallest vector counts.  Returns ``vec_id``, ``n_links``,
-    ``component_id`` (the smallest id in the group) and ``kept``, true for the
-    group's smallest id.
+    components link with nothing, and so do vectors of different length.
+    Vectors of equal or NULL ``vec_id`` are separate vectors.  Returns
+    ``vec_id``, ``n_links``, ``component_id`` (the smallest id in the group)
+    and ``kept``, true for one vector of the group, of the smallest id.
     """
-    vectors = stored(vectors.groupBy("vec_id").agg(F.min("embedding").alias("v")), "vectors")
-    valid = vectors.where("vec_id is not null and size(v) > 0").where(
+    vectors = stored(vectors.select("vec_id", F.col("embedding").alias("v"), F.monotonically_increasing_id().alias("row")), "vectors")
+    valid = vectors.where("size(v) > 0").where(
         F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)).select(
-        F.col("vec_id").cast("long").alias("id"), "v", F.size("v").alias("width"))
+        F.col("row").alias("id"), "v", F.size("v").alias("width"))
     n, width = valid.agg(F.count("*"), F.max("width")).first()
-    ids = vectors.select("vec_id")
     if not n:
-        return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"),
+        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"),
                           F.lit(True).alias("kept"))
     radius = np.sqrt(2 - 2 * cosine) + 1e-6
     # The root of the number of vectors bounds the pivots that every task gets.
@@ -114,7 +113,12 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
                                  load, links), "links")
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("peer").alias("b")))
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    component = F.coalesce("component", F.col("vec_id").cast("long"))
-    return (ids.join(counts, ids["vec_id"] == counts["id"], "left").join(groups, ids["vec_id"] == groups["node"], "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
-                    (component.eqNullSafe(F.col("vec_id"))).alias("kept")))
+    names = vectors.select("vec_id", "row", F.xxhash64("v").alias("_hash"))
+    named = (names.join(counts, names["row"] == counts["id"], "left").join(groups, names["row"] == groups["node"], "left")
+             .select("vec_id", "row", "_hash", "n_links", "component", F.coalesce("component", "row").alias("_group")))
+    first = named.where("component is not null").groupBy("_group").agg(
+        F.min(F.struct(F.col("vec_id").isNull().alias("unnamed"), "vec_id", "_hash", "row")).alias("_first"))
+    return named.join(first, "_group", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.when(F.col("component").isNull(), F.col("vec_id")).otherwise(F.col("_first.vec_id")).cast("long").alias("component_id"),
+        (F.col("component").isNull() | (F.col("_first.row") == F.col("row"))).alias("kept"))
