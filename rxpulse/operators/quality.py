@@ -165,14 +165,12 @@ def lake_inventory(message_files: DataFrame, image_files: DataFrame,
 
     msg = narrow(message_files, "file_path").where(lake.is_json_name(F.col("file_path")))
     lake.allow_repeated_keys(message_files.sparkSession)
-    # A whole file may be too large for one parsed value; its elements are not.
-    parsed = lake.array_items(F.col("content")).isNotNull() | F.try_parse_json("content").isNotNull()
     msg_agg = msg.groupBy(paths.parent_folder(F.col("file_path")).alias("channel")).agg(
         F.count(F.lit(1)).alias("json_files"),
         F.coalesce(F.sum(F.coalesce(lake.element_count(F.col("content")), F.lit(0))), F.lit(0))
         .cast("long").alias("messages"),
         F.sum("size_bytes").alias("_msg_bytes"),
-        F.count_if(~parsed).alias("errors"))
+        F.count_if(~lake.is_json(F.col("content"))).alias("errors"))
     img = narrow(image_files, "path").where(paths.has_extension(F.col("path"), ["jpg", "png", "jpeg"]))
     img_agg = img.groupBy(paths.parent_folder(F.col("path")).alias("channel")).agg(
         F.count(F.lit(1)).alias("image_files"), F.sum("size_bytes").alias("_img_bytes"))

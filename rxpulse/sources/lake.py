@@ -59,14 +59,35 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+_STRICT = {"allowSingleQuotes": "false"}
+
+
+def array_texts(content: Column) -> Column:
+    """The JSON text of each element of an array; NULL when something else follows the array.
+
+    The content is read as the value of an object's only field, so closing
+    brackets too many or text after the array break the object.
+    """
+    held = F.from_json(F.concat(F.lit('{"a":'), content, F.lit("}")), "a array<string>", _STRICT)
+    return held["a"]
+
+
 def array_items(content: Column) -> Column:
     """The parsed elements of a JSON array; NULL when the content is not exactly one JSON array.
 
-    The content is read as the inside of an outer array, so anything before or
-    after the one array shows.
+    The content is read twice: as the inside of an outer array, which shows a
+    second value, and as the value of a field, which shows all other damage.
     """
-    outer = F.from_json(F.concat(F.lit("["), content, F.lit("]")), "array<array<variant>>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(outer) == 1, F.get(outer, F.lit(0)))
+    outer = F.from_json(F.concat(F.lit("["), content, F.lit("]")), "array<array<variant>>", _STRICT)
+    return F.when((F.size(outer) == 1) & array_texts(content).isNotNull(), F.get(outer, F.lit(0)))
+
+
+def is_json(content: Column) -> Column:
+    """Whether the content is exactly one JSON value of any kind."""
+    inner = F.from_json(F.concat(F.lit("["), content, F.lit("]")), "array<string>", _STRICT)
+    held = F.from_json(F.concat(F.lit('{"a":'), content, F.lit("}")), "a string, _damaged string",
+                       {**_STRICT, "columnNameOfCorruptRecord": "_damaged"})
+    return F.coalesce((F.size(inner) == 1) & held["_damaged"].isNull(), F.lit(False))
 
 
 def file_elements(files: DataFrame) -> DataFrame:
@@ -77,7 +98,7 @@ def file_elements(files: DataFrame) -> DataFrame:
     not fail the job.
     """
     allow_repeated_keys(files.sparkSession)
-    parsed = files.select("file_path", F.from_json("content", "array<string>").alias("item"),
+    parsed = files.select("file_path", array_texts(F.col("content")).alias("item"),
                           array_items(F.col("content")).alias("obj")).where("obj is not null")
     return parsed.select("file_path", F.posexplode(F.arrays_zip("item", "obj")).alias("position", "_element")).select(
         "file_path", "position", "_element.item", "_element.obj")

@@ -19,10 +19,15 @@ def files(spark, contents):
 def test_only_one_whole_array_is_a_message_file(spark):
     # Contents are made up or deliberately damaged for the test.
     given = files(spark, [f"[{GOOD}]", f"[{GOOD}] xyz", f"[{GOOD}][{GOOD}]", "[{'message_id': 1}]", GOOD, "", "[]", f"[{GOOD}", "null",
-                          f"[{GOOD}],[{GOOD}]", f" [{GOOD}]\n"])
+                          f"[{GOOD}],[{GOOD}]", f" [{GOOD}]\n", f"[{GOOD}]]", f"[{GOOD}]] junk", f"[{GOOD}]][[{GOOD}]", f'[{GOOD}], "b": 1',
+                          f"[{GOOD}]}}", f"[{GOOD}]}} junk", f'[{GOOD}], "a": [{GOOD}]'])
     assert {r["file_path"].split("/")[-1] for r in lake.file_elements(given).collect()} == {"f0.json", "f10.json"}
     valid = {r["file_path"].split("/f")[-1][:-5]: r["is_valid"] for r in quality.lake_validation(given).collect()}
     assert {k for k, v in valid.items() if v} == {"0", "6", "10"}
+    counted = quality.lake_inventory(given, spark.createDataFrame([], "path string, size_bytes long")).where("channel = 'x'").first()
+    assert (counted["json_files"], counted["messages"]) == (18, 2)
+    # A bare object, an empty array and a null are JSON, though no message files.
+    assert counted["errors"] == 18 - 5
 
 
 def test_elements_keep_their_kind(spark):
