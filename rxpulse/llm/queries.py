@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxpulse.llm import (chat_format, language_id, line_labels, ngram_join, packing, passage_dedup, secret_scan,
+from rxpulse.llm import (ball_search, byte_tokens, chat_format, collocations, language_id, line_labels, ngram_join, packing, passage_dedup, secret_scan,
                          source_mixing, tokens, vector_groups)
 from rxpulse.llm.storage import small_batches
 from rxpulse.sources.tables import read_table
@@ -87,3 +87,23 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.95 or more, and which one of each to keep."""
     return vector_groups.near_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ball_search.best_documents(read_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+
+
+def byte_encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document with the byte-level tokenizer and decode it again; ids and text are given as digests."""
+    path = byte_tokens.default_vocabulary()
+    ids = read_documents(spark, sf_dir).select("doc_id", byte_tokens.token_ids("text", path).alias("ids"))
+    both = ids.select("doc_id", "ids", byte_tokens.token_text("ids", path).alias("decoded"))
+    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def common_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.phrases_by_language(read_documents(spark, sf_dir))
