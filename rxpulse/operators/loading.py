@@ -115,7 +115,8 @@ def rejected_rows(prepared: DataFrame) -> DataFrame:
     return prepared.where(F.size("reasons") > 0).select("file_path", "position", "reasons")
 
 
-def _key_match(keys: Sequence[str], left: str, right: str) -> Column:
+def key_match(keys: Sequence[str], left: str, right: str) -> Column:
+    """Whether the rows of two aliased frames have equal keys; NULLs are equal."""
     cond = None
     for k in keys:
         c = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
@@ -151,10 +152,10 @@ def new_messages(existing: DataFrame, prepared: DataFrame,
     stored = existing.select(*keys)
     if len(keys) == 1:
         stored = stored.where(_batch_range(valid, keys[0]))
-    known = stored.alias("s").join(batch_keys.alias("k"), _key_match(keys, "s", "k"), "left_semi")
+    known = stored.alias("s").join(batch_keys.alias("k"), key_match(keys, "s", "k"), "left_semi")
     if len(keys) > 1:
         known = known.distinct()
-    return firsts.alias("b").join(known.alias("s"), _key_match(keys, "b", "s"), "left_anti")
+    return firsts.alias("b").join(known.alias("s"), key_match(keys, "b", "s"), "left_anti")
 
 
 def insert_new_messages(existing: DataFrame, prepared: DataFrame, run_ts: datetime,

@@ -22,6 +22,7 @@ from rxpulse.operators.keys import assign_sequential_ids, max_value
 from rxpulse.session import shared_dir
 from rxpulse.sources import export as lake_export
 from rxpulse.sources import tables
+from rxpulse.sources.tables import path_exists
 
 DETECTION_COLUMNS = ["id", "message_id", "image_path", "detection_results", "processed_at"]
 
@@ -30,13 +31,6 @@ def _stamp(run_ts: datetime) -> str:
     return run_ts.strftime("%Y%m%d_%H%M%S")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 # --- lake load -----------------------------------------------------------------
 
 @dataclass

@@ -60,3 +60,30 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _folder(spark: SparkSession, path: str) -> tuple:
+    """A Hadoop path and the file system that it is on."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make ``path`` unless it exists."""
+    found, fs = _folder(spark, path)
+    fs.mkdirs(found)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, fs = _folder(spark, path)
+    return fs.exists(found)
+
+
+def complete_versions(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """The numbers n of all folders ``<name>=<n>`` in ``folder`` that were written to the end, in order."""
+    path, fs = _folder(spark, folder)
+    if not fs.exists(path):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(path)]
+    return sorted(int(n.split("=")[1]) for n in names
+                  if n.startswith(f"{name}=") and path_exists(spark, f"{folder}/{n}/_SUCCESS"))

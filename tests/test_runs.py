@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxpulse.operators import loading
 from rxpulse.plans import reporting, runs
-from rxpulse.streaming import incremental
+from rxpulse.streaming import incremental, live
 
 RUN = dt.datetime(2026, 1, 10)
 
@@ -88,8 +88,9 @@ def test_streamed_load_does_not_depend_on_batches(spark, tmp_path, files_per_bat
     table = {r["message_id"]: r for r in incremental.loaded_table(spark, base, out).collect()}
     assert {m: r["channel_name"] for m, r in table.items()} == {1: None, 9: "a", 7: "a", 5: "z"}
     assert len({r["id"] for r in table.values()}) == 4 and min(table[m]["id"] for m in (5, 7, 9)) > 40
-    assert [tuple(r) for r in incremental.urgent_alerts(spark, out).select("message_id", "matched").collect()] == [(7, ["critical"])]
-    assert {tuple(r) for r in incremental.channel_daily_counts(spark, out).collect()} == {
+    live.start_counts_and_alerts(spark, out, str(tmp_path / "counts")).awaitTermination()
+    assert [tuple(r) for r in live.urgent_alerts(spark, out).select("message_id", "matched").collect()] == [(7, ["critical"])]
+    assert {tuple(r) for r in live.channel_daily_counts(spark, out).collect()} == {
         ("a", dt.date(2025, 1, 2), 2), ("z", dt.date(2025, 1, 2), 1)}
 
 
