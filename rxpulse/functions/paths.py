@@ -32,6 +32,12 @@ def grandparent_folder(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)/[^/]*/[^/]*$", 1)
 
 
+def folder_date(path: Column) -> Column:
+    """The folder two levels above the file as a date; NULL when it is no calendar date yyyy-MM-dd."""
+    name = grandparent_folder(path)
+    return F.when(name.rlike(r"^\d{4}-\d{2}-\d{2}$"), name.try_cast("date"))
+
+
 def has_extension(path: Column, extensions, case_sensitive: bool = True) -> Column:
     """Whether the file name ends in one of ``extensions`` (given without dots)."""
     name = file_name(path)

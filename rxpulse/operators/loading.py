@@ -27,6 +27,12 @@ LOADED_COLUMNS = [
     "channel_name", "raw_data", "created_at",
 ]
 
+LOADED_SCHEMA = ("id long, message_id long, chat_id long, chat_title string, sender_id long, "
+                 "sender_username string, sender_first_name string, sender_last_name string, "
+                 "message_text string, message_date timestamp_ntz, has_media boolean, media_type string, "
+                 "media_path string, reply_to_msg_id long, forward_from string, scraped_at timestamp_ntz, "
+                 "channel_name string, raw_data string, created_at timestamp_ntz")
+
 INTEGER_KEYS = ["message_id", "chat_id", "sender_id", "reply_to_msg_id"]
 BOOLEAN_KEYS = ["has_media"]
 # Column width limits of the loaded table, in characters.
@@ -133,11 +139,11 @@ def _batch_range(batch_keys: DataFrame, key: str) -> Column:
     return keep | F.col(key).isNull() if bounds["nulls"] else keep
 
 
-def new_messages(existing: DataFrame, prepared: DataFrame,
-                 keys: Sequence[str] = ("message_id",)) -> DataFrame:
+def new_messages(existing: DataFrame, prepared: DataFrame, keys: Sequence[str] = ("message_id",),
+                 order: Sequence[str] = ("file_path", "position")) -> DataFrame:
     """Storable messages whose key is neither stored nor earlier in the batch.
 
-    The batch is deduplicated by aggregate (first by ``(file_path, position)``).
+    The batch is deduplicated by aggregate (first by ``order``).
     Then the stored keys are semi-joined against the batch's keys, and only
     the few keys found are anti-joined: only key columns move, and the stored
     side stays in place when Spark finds the batch small.  NULL key parts
@@ -147,7 +153,7 @@ def new_messages(existing: DataFrame, prepared: DataFrame,
     """
     keys = list(keys)
     valid = prepared.where(F.size("reasons") == 0).drop("reasons")
-    firsts = first_per_key(valid, keys, ["file_path", "position"])
+    firsts = first_per_key(valid, keys, order)
     batch_keys = valid.select(*keys).distinct()
     stored = existing.select(*keys)
     if len(keys) == 1:
@@ -224,7 +230,7 @@ def load_report(files: DataFrame, prepared: DataFrame, inserted: DataFrame) -> D
 
 
 def upsert_by_key(existing: DataFrame, batch: DataFrame, key: str, replace: Sequence[str],
-                  run_ts: datetime, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+                  run_ts: datetime | None, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Upsert ``batch`` into ``existing`` on ``key``; returns two frames.
 
     First: ``existing`` where every row whose key is in the batch takes the
@@ -232,9 +238,10 @@ def upsert_by_key(existing: DataFrame, batch: DataFrame, key: str, replace: Sequ
     run_ts``, keeping its id and other columns; unmatched rows unchanged.
     Second: the batch rows (key, ``replace`` and ``keep`` columns) whose key
     is absent from ``existing``, for the caller to number and append.
-    The batch must have one row per key.
+    The batch must have one row per key.  Without ``run_ts``, ``replace`` names
+    ``processed_at`` too, and each row takes the batch's time.
     """
-    ts = dates.ntz_literal(run_ts)
+    ts = dates.ntz_literal(run_ts) if run_ts else F.col("e.processed_at")
     b = batch.select(key, *replace, *keep)
     e = existing.alias("e")
     joined = e.join(b.alias("b"), F.col(f"e.{key}") == F.col(f"b.{key}"), "left")

@@ -37,8 +37,7 @@ def image_message_ids(images: DataFrame) -> DataFrame:
     return images.where(is_image(p)).select(
         "path", paths.file_stem(p).alias("stem"), mid.alias("message_id"), mid.isNull().alias("skipped"),
         paths.parent_folder(p).alias("channel_name"),
-        F.when(paths.grandparent_folder(p).rlike(r"^\d{4}-\d{2}-\d{2}$"),
-               paths.grandparent_folder(p).try_cast("date")).alias("scrape_date"))
+        paths.folder_date(p).alias("scrape_date"))
 
 
 def class_confidence(boxes: Column) -> Column:

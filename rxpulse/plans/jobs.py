@@ -251,15 +251,15 @@ def daily_run(spark: SparkSession, files: DataFrame, posts: DataFrame, stored_en
               root: str, run_ts: datetime, enrich_limit: int | None = 1000) -> DataFrame:
     """Load, enrich, detect, build and check in that order; one report row.
 
-    Failing checks are reported in ``checks_passed``; a failing step raises.
+    The tables are those that the last run left; this one writes the next
+    version of enrichment and detections below ``root``.  Failing checks are reported in ``checks_passed``; a failing step raises.
     """
     loaded = load_lake(spark, files, posts, f"{root}/channel_posts_appended", root, run_ts)
     table = loaded.table
     enriched, tagged = enrich_and_upsert(table, stored_enrichment, run_ts, enrich_limit)
-    enriched.write.mode("overwrite").parquet(f"{root}/message_enrichment")
-    enriched = spark.read.parquet(f"{root}/message_enrichment")
+    enriched = tables.write_version(enriched, f"{root}/message_enrichment")
     detected = detect_and_upsert(spark, images, stored_detections, detector_factory, run_ts, root)
-    detected.table.write.mode("overwrite").parquet(f"{root}/image_detections")
+    tables.write_version(detected.table, f"{root}/image_detections")
     build_warehouse(spark, table, enriched, f"{root}/warehouse", run_ts).collect()
     staged = models.staged_messages(table)
     dupes = (quality.repeated_values(table, "channel_posts", "id")

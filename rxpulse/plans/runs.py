@@ -16,29 +16,68 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxpulse.functions import dates
 from rxpulse.operators import export, loading, models, sharing, volume_alerts
-from rxpulse.operators.loading import LOADED_COLUMNS
-from rxpulse.plans import jobs
+from rxpulse.operators.loading import LOADED_SCHEMA
+from rxpulse.operators.vision import BOX_TYPE
+from rxpulse.plans import jobs, replay
 from rxpulse.plans.reporting import DEFAULT_RUN_TS
 from rxpulse.session import scratch_path
 from rxpulse.sources import jdbc
-from rxpulse.sources.tables import (DETECTIONS, ENRICHMENT, EXPORTED_POSTS, IMAGE_FILES, LAKE_FILES,
-                                    POSTS, materialize, read_table)
+from rxpulse.sources.images import read_image_dir
+from rxpulse.sources.lake import in_folders, read_lake_dir
+from rxpulse.sources.tables import (DETECTIONS, ENRICHMENT, EXPORTED_POSTS, IMAGE_FILES, LAKE_FILES, POSTS,
+                                    materialize, newest_version, path_exists, read_table, table_path)
+
+
+ENRICHMENT_SCHEMA = ("id long, raw_message_id long, medical_entities array<string>, sentiment_score double, "
+                     "urgency_level string, processed_at timestamp_ntz")
+DETECTION_SCHEMA = f"id long, message_id long, image_path string, detection_results {BOX_TYPE}, processed_at timestamp_ntz"
+
+
+def _table(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """A stored table; an empty one where ``root`` has none yet."""
+    if not path_exists(spark, table_path(root, name)):
+        return spark.createDataFrame([], schema)
+    return read_table(spark, root, name).select(*(c.split(" ")[0] for c in schema.split(", ")))
 
 
 def _loaded(spark: SparkSession, root: str, out: str) -> DataFrame:
     """The loaded messages of ``root`` and those that earlier runs appended below ``out``."""
-    posts = read_table(spark, root, POSTS).select(*LOADED_COLUMNS)
+    posts = _table(spark, root, POSTS, LOADED_SCHEMA)
     appended = f"{out}/channel_posts_appended"
-    if not jobs.path_exists(spark, appended):
+    if not path_exists(spark, appended):
         return posts
     return posts.unionByName(spark.read.schema(posts.schema).parquet(appended))
 
 
-def lake_batch_load(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS,
-                    out: str | None = None) -> DataFrame:
-    """Loaded table after loading every lake file, keyed on ``message_id``."""
+def _enrichment(spark: SparkSession, root: str, out: str) -> DataFrame:
+    return newest_version(spark, f"{out}/message_enrichment", _table(spark, root, ENRICHMENT, ENRICHMENT_SCHEMA))
+
+
+def _detections(spark: SparkSession, root: str, out: str) -> DataFrame:
+    return newest_version(spark, f"{out}/image_detections", _table(spark, root, DETECTIONS, DETECTION_SCHEMA))
+
+
+def _messages(spark: SparkSession, root: str, lake: str | None, day: str | None = None, channel: str | None = None) -> DataFrame:
+    """The message files in folder ``lake``, else those of the table in ``root``; of one date or channel if given."""
+    return in_folders(read_lake_dir(spark, lake) if lake else read_table(spark, root, LAKE_FILES), day, channel)
+
+
+def _images(spark: SparkSession, root: str, images: str | None, day: str | None = None, channel: str | None = None) -> DataFrame:
+    """The image files in folder ``images``, else those of the table in ``root``; of one date or channel if given."""
+    if images:
+        return read_image_dir(spark, images, day, channel)
+    return in_folders(read_table(spark, root, IMAGE_FILES), day, channel, "path")
+
+
+def lake_batch_load(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, out: str | None = None,
+                    lake: str | None = None, day: str | None = None, channel: str | None = None) -> DataFrame:
+    """Loaded table after loading every lake file, keyed on ``message_id``.
+
+    ``lake`` names a folder of message files to load in place of the table
+    ``lake_files``; ``day`` and ``channel`` narrow either to one date or channel.
+    """
     out = out or scratch_path(spark, "lake-load")
-    result = jobs.load_lake(spark, read_table(spark, root, LAKE_FILES), _loaded(spark, root, out),
+    result = jobs.load_lake(spark, _messages(spark, root, lake, day, channel), _loaded(spark, root, out),
                             f"{out}/channel_posts_appended", out, run_ts)
     return result.table
 
@@ -64,12 +103,16 @@ def text_enrichment_job(spark: SparkSession, root: str, run_ts: datetime = DEFAU
 
 
 def image_detection_job(spark: SparkSession, root: str, detector_factory: Callable,
-                        run_ts: datetime = DEFAULT_RUN_TS, threshold: float = 0.5,
-                        out: str | None = None) -> DataFrame:
-    """Detection table after running ``detector_factory``'s detector over the image lake."""
+                        run_ts: datetime = DEFAULT_RUN_TS, threshold: float = 0.5, out: str | None = None,
+                        images: str | None = None, day: str | None = None, channel: str | None = None) -> DataFrame:
+    """Detection table after running ``detector_factory``'s detector over the image lake.
+
+    ``images`` names a folder of image files to use in place of the table
+    ``image_files``; ``day`` and ``channel`` narrow either to one date or channel.
+    """
     out = out or scratch_path(spark, "image-detection")
-    result = jobs.detect_and_upsert(spark, read_table(spark, root, IMAGE_FILES),
-                                    read_table(spark, root, DETECTIONS), detector_factory, run_ts, out,
+    result = jobs.detect_and_upsert(spark, _images(spark, root, images, day, channel),
+                                    _table(spark, root, DETECTIONS, DETECTION_SCHEMA), detector_factory, run_ts, out,
                                     threshold)
     result.table.write.mode("overwrite").parquet(f"{out}/image_detections")
     return spark.read.parquet(f"{out}/image_detections")
@@ -143,13 +186,26 @@ def warehouse_build(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_R
                                 out, run_ts)
 
 
-def daily_run_report(spark: SparkSession, root: str, detector_factory: Callable,
-                     run_ts: datetime = DEFAULT_RUN_TS, out: str | None = None) -> DataFrame:
-    """One report row after the whole daily job."""
+def daily_run_report(spark: SparkSession, root: str, detector_factory: Callable, run_ts: datetime = DEFAULT_RUN_TS,
+                     out: str | None = None, lake: str | None = None, images: str | None = None) -> DataFrame:
+    """One report row after the whole daily job.
+
+    Runs with the same ``out`` build on one another.  ``lake`` and ``images`` name
+    folders of files to use in place of the tables.
+    """
     out = out or scratch_path(spark, "daily-run")
-    return jobs.daily_run(spark, read_table(spark, root, LAKE_FILES), read_table(spark, root, POSTS),
-                          read_table(spark, root, ENRICHMENT), read_table(spark, root, IMAGE_FILES),
-                          read_table(spark, root, DETECTIONS), detector_factory, out, run_ts)
+    return jobs.daily_run(spark, _messages(spark, root, lake), _loaded(spark, root, out), _enrichment(spark, root, out),
+                          _images(spark, root, images), _detections(spark, root, out), detector_factory, out, run_ts)
+
+
+def daily_runs_replay(spark: SparkSession, root: str, detector_factory: Callable, out: str | None = None,
+                      lake: str | None = None, images: str | None = None, day: str | None = None,
+                      channel: str | None = None) -> DataFrame:
+    """One row per date in the lake, as if the daily job had run on each; on one date or channel only if given."""
+    out = out or scratch_path(spark, "replay")
+    return replay.replay_days(_messages(spark, root, lake, day, channel), _images(spark, root, images, day, channel),
+                              _loaded(spark, root, out), _enrichment(spark, root, out), _detections(spark, root, out),
+                              detector_factory, out)
 
 
 def post_collection_export(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS,

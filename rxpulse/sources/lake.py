@@ -43,6 +43,15 @@ def read_lake_dir(spark: SparkSession, root: str) -> DataFrame:
         F.col("value").alias("content"))
 
 
+def in_folders(files: DataFrame, day: str | None = None, channel: str | None = None, path: str = "file_path") -> DataFrame:
+    """Only the files of one date folder, one channel folder or both."""
+    if day:
+        files = files.where(paths.grandparent_folder(F.col(path)) == str(day))
+    if channel:
+        files = files.where(paths.parent_folder(F.col(path)) == channel)
+    return files
+
+
 def is_loadable_name(path: Column) -> Column:
     """Loader file filter: name ends in '.json' and starts with neither '_' nor '.'."""
     name = paths.file_name(path)

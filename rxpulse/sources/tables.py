@@ -79,6 +79,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(found)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder fits a path with wildcards."""
+    found, fs = _folder(spark, pattern)
+    return bool(fs.globStatus(found))
+
+
 def complete_versions(spark: SparkSession, folder: str, name: str) -> list[int]:
     """The numbers n of all folders ``<name>=<n>`` in ``folder`` that were written to the end, in order."""
     path, fs = _folder(spark, folder)
@@ -87,3 +93,20 @@ def complete_versions(spark: SparkSession, folder: str, name: str) -> list[int]:
     names = [s.getPath().getName() for s in fs.listStatus(path)]
     return sorted(int(n.split("=")[1]) for n in names
                   if n.startswith(f"{name}=") and path_exists(spark, f"{folder}/{n}/_SUCCESS"))
+
+
+def newest_version(spark: SparkSession, folder: str, default: DataFrame) -> DataFrame:
+    """The table that the last complete run left in ``folder``; ``default`` before the first."""
+    versions = complete_versions(spark, folder, "version")
+    return spark.read.schema(default.schema).parquet(f"{folder}/version={versions[-1]}") if versions else default
+
+
+def write_version(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as the next version in ``folder``; it may read the one before. Returns the written table.
+
+    A run that is cut short leaves an incomplete version, which nobody reads
+    and the next run replaces.
+    """
+    number = max(complete_versions(df.sparkSession, folder, "version"), default=0) + 1
+    df.write.mode("overwrite").parquet(f"{folder}/version={number}")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/version={number}")

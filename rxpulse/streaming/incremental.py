@@ -31,6 +31,7 @@ from rxpulse import lexicons
 from rxpulse.functions import dates, text
 from rxpulse.operators import loading
 from rxpulse.operators.keys import assign_sequential_ids, max_value
+from rxpulse.operators.loading import LOADED_SCHEMA
 from rxpulse.session import shared_dir
 from rxpulse.sources.tables import complete_versions, stored
 
@@ -58,11 +59,6 @@ class StreamPaths:
         return f"{self.root}/last_ids"
 
 
-LOADED_SCHEMA = ("id long, message_id long, chat_id long, chat_title string, sender_id long, "
-                 "sender_username string, sender_first_name string, sender_last_name string, "
-                 "message_text string, message_date timestamp_ntz, has_media boolean, media_type string, "
-                 "media_path string, reply_to_msg_id long, forward_from string, scraped_at timestamp_ntz, "
-                 "channel_name string, raw_data string, created_at timestamp_ntz")
 APPENDED_SCHEMA = LOADED_SCHEMA + ", file_path string, position int, matched array<string>"
 
 
