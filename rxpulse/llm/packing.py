@@ -4,8 +4,9 @@ Only the histogram of piece lengths matters, and it has at most as many
 entries as the capacity, however many pieces there are.  A configuration says
 how many pieces of each length share a sequence.  Choosing how often to use
 each configuration is a linear program; multiplicative weights solve it, with
-a knapsack dynamic program finding the best configuration at the current
-weights.  The solution is rounded down and what is left is packed best fit.
+a knapsack dynamic program finding the best configurations at the current
+prices.  Each is used a whole number of times, and the few pieces that fit no
+good configuration any more are packed best fit.
 The pieces then take their places by their rank among those of equal length.
 """
 
@@ -24,63 +25,76 @@ from rxpulse.llm.words import slices
 from rxpulse.sources.tables import stored
 
 
-def best_configuration(lengths: np.ndarray, value: np.ndarray, capacity: int) -> dict[int, int]:
-    """The most valuable multiset of ``lengths`` (indexes and counts) that fits: an unbounded knapsack."""
+def knapsack(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """The highest total price of pieces that fit into each room from 0 to ``capacity``."""
     best = np.zeros(capacity + 1)
-    last = np.full(capacity + 1, -1)
     for room in range(int(lengths[0]), capacity + 1):
         n = np.searchsorted(lengths, room, side="right")
-        gain = best[room - lengths[:n]] + value[:n]
-        k = int(gain.argmax())
-        if gain[k] > best[room - 1]:
-            best[room], last[room] = gain[k], k
-        else:
-            best[room] = best[room - 1]
-    found, room = {}, capacity
-    while room > 0:
-        if last[room] < 0:
+        best[room] = max(best[room - 1], (best[room - lengths[:n]] + prices[:n]).max())
+    return best
+
+
+def best_configuration(lengths: np.ndarray, prices: np.ndarray, best: np.ndarray, left: np.ndarray, liking: np.ndarray) -> dict[int, int] | None:
+    """One of the most valuable fillings of a sequence, from pieces that are left; None if it ends up short.
+
+    Many fillings have the same price; ``liking`` says which lengths go first.
+    """
+    found: dict[int, int] = {}
+    room, price = len(best) - 1, 0.0
+    while best[room] > 0:
+        n = np.searchsorted(lengths, room, side="right")
+        good = (best[room - lengths[:n]] + prices[:n] >= best[room] - 1e-9) & (left[:n] > 0)
+        for k, times in found.items():
+            if k < n and left[k] <= times:
+                good[k] = False
+        if not good.any():
             room -= 1
             continue
-        k = int(last[room])
+        k = int(np.where(good, liking[:n], -1).argmax())
         found[k] = found.get(k, 0) + 1
+        price += prices[k]
         room -= int(lengths[k])
-    return found
+    return found if price >= 0.9999 * best[-1] else None
 
 
-def solve(histogram: dict[int, int], capacity: int, rounds: int = 150) -> list[tuple[dict[int, int], int]]:
-    """Configurations (length: pieces) and how many sequences use each; every piece of the histogram gets a place."""
-    left = dict(histogram)
+def solve(histogram: dict[int, int], capacity: int, rounds: int = 60) -> list[tuple[dict[int, int], int]]:
+    """Configurations (length: pieces) and how many sequences use each; every piece of the histogram gets a place.
+
+    Each round prices the lengths, finds configurations of the highest price
+    and uses them for its share of the sequences, never for more pieces than
+    there are.  Lengths served faster than the rest lose price by a factor.
+    """
     plan = []
-    if left.get(capacity):
-        plan.append(({capacity: 1}, left.pop(capacity)))
-    lengths = np.array(sorted(k for k, n in left.items() if n), dtype=np.int64)
-    if len(lengths):
-        demand = np.array([left[int(k)] for k in lengths], dtype=float)
-        least = float(lengths @ demand) / capacity  # no packing has fewer sequences
-        weight = lengths / capacity
-        for _ in range(rounds):
-            found = best_configuration(lengths, weight, capacity)
-            share = least / rounds
-            plan.append((found, share))
-            # Lengths served faster than their demand lose weight, all others gain.
-            served = np.zeros(len(lengths))
-            for k, n in found.items():
-                served[k] = n * share / demand[k]
-            weight = weight * np.exp(-0.25 * np.minimum(served * rounds, 4) / 4)
-            weight *= (lengths / capacity).sum() / weight.sum()
-        rounded = []
-        for found, share in plan:
-            if isinstance(share, int):
-                rounded.append((found, share))
+    lengths = np.array(sorted(k for k, n in histogram.items() if n), dtype=np.int64)
+    demand = np.array([histogram[int(k)] for k in lengths], dtype=np.int64)
+    left = demand.copy()
+    random = np.random.default_rng(5)
+    for r in range(rounds):
+        at = np.flatnonzero(left)
+        if not len(at):
+            break
+        own, total = lengths[at], int(lengths @ left)
+        wanted = left[at] / demand[at]
+        ahead = np.clip(total / (lengths @ demand) - wanted, 0, None)
+        prices = own / capacity * np.exp(-np.where(ahead > 0.3, ahead, 0))
+        best = knapsack(own, prices, capacity)
+        quota = -(-total // (capacity * (rounds - r)))
+        tries = 0
+        while quota and tries < 40:
+            # Long pieces go first, and among similar ones those of which most are left; if that leads nowhere, any order.
+            order = own / capacity if not tries else random.random(len(own)) * (1 + own / capacity)
+            found = best_configuration(own, prices, best, left[at], np.floor(10 * left[at] / demand[at]) / 10 / (1 + tries) + order)
+            if not found:
+                tries += 1
                 continue
-            found = {int(lengths[k]): n for k, n in found.items()}
-            times = min(int(share), *(left[k] // n for k, n in found.items()))
-            if times:
-                rounded.append((found, times))
-                for k, n in found.items():
-                    left[k] -= n * times
-        plan = rounded
-    return plan + best_fit(left, capacity)
+            tries = 0
+            most = min(int(left[at[k]]) // n for k, n in found.items())
+            times = min(quota, max(1, most // 2))
+            plan.append(({int(own[k]): n for k, n in found.items()}, times))
+            for k, n in found.items():
+                left[at[k]] -= n * times
+            quota -= times
+    return plan + best_fit(dict(zip(lengths.tolist(), left.tolist())), capacity)
 
 
 def best_fit(left: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:

@@ -66,7 +66,8 @@ class WordTokenizer:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         split = []
         for text in texts:
-            words = latin_words(text)
+            # Names of special tokens count in their own case only.
+            words = None if "<|" in text else latin_words(text)
             split.append(text.replace("\n", " ").split(" ") if words is None else words)
         new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > _KEEP:
