@@ -37,6 +37,11 @@ class LanguageModel:
     reliability: np.ndarray  # bits
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text holds a letter; signs such as ½ and ① are none."""
+    return any(m[0].isalpha() for m in _LETTER.finditer(text))
+
+
 def codewords(n: int, seed: int = 7) -> np.ndarray:
     """``n`` codewords of -1 and 1 that differ in many bits.
 
@@ -128,7 +133,7 @@ def train(docs: DataFrame, per_language: int = 400) -> LanguageModel:
 
     @F.udf("struct<at:binary,value:binary>")
     def shares(text):
-        if not _LETTER.search(text):
+        if not has_letter(text):
             return None
         found = ngram_shares(text)
         at = np.flatnonzero(found)
@@ -136,7 +141,7 @@ def train(docs: DataFrame, per_language: int = 400) -> LanguageModel:
 
     rows = sample.select("doc_id", "lang", shares("text").alias("x")).where("x is not null").collect()
     return fit([(r["lang"], np.frombuffer(r["x"]["at"], "<u2").astype(np.int64), np.frombuffer(r["x"]["value"], "<f4"))
-                for r in sorted(rows, key=lambda r: (r["doc_id"], r["lang"]))])
+                for r in sorted(rows, key=lambda r: (r["doc_id"] is None, r["doc_id"] or 0, r["lang"], r["x"]["at"], r["x"]["value"]))])
 
 
 def decode(margins: np.ndarray, model: LanguageModel, close: float = 0.1) -> tuple[str, float, bool]:
@@ -150,7 +155,7 @@ def decode(margins: np.ndarray, model: LanguageModel, close: float = 0.1) -> tup
 
 
 def predict(text: str | None, model: LanguageModel) -> tuple[str, float, bool]:
-    if not text or not model.languages or not _LETTER.search(text):
+    if not text or not model.languages or not has_letter(text):
         return UNKNOWN, 0.0, False
     shares = ngram_shares(text)
     at = np.flatnonzero(shares)
