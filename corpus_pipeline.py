@@ -21,22 +21,28 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return docs.where(line_labels.line_quality("text", model)["kept"])
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """Store the documents with a number ``_row`` each, as ids may be NULL or repeat."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Store the documents with a number each, as ids may be NULL or repeat; returns them and the new column's name.
+
+    No column of the documents starts with that name.
+    """
+    name = "_row"
+    while any(c.startswith(name) for c in docs.columns):
+        name += "_"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, of the smallest id, in each group that shares 80% of its 5-word n-grams."""
     small_batches(spark)
-    rows = numbered(docs)
-    groups = ngram_join.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("_member"), "component_id")
-    names = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("hash"),
-                                 "_row").alias("_name"), "_row")
-    kept = names.join(groups, F.col("_row") == F.col("_member")).groupBy("component_id").agg(F.min("_name").alias("_first")).select(
-        F.col("_first._row").alias("_row"))
-    return rows.join(kept, "_row").select(docs.columns)
+    rows, number = numbered(docs)
+    groups = ngram_join.similar_documents(rows.select(F.col(number).alias("doc_id"), "text"))
+    # NULL ids come last, and equal ids go by the whole document.
+    names = rows.select(F.col(number).alias("doc_id"), F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("name"), F.xxhash64(*docs.columns).alias("hash"),
+        F.col(number).alias("row")).alias("order"))
+    kept = names.join(groups, "doc_id").groupBy("component_id").agg(F.min("order")["row"].alias(number)).select(number)
+    return rows.join(kept, number).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,18 +58,18 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Each document is taken once at least and twice at most.  A last pass that
     would cut a document takes it whole.
     """
-    rows = numbered(docs)
-    order = source_mixing.training_order(rows, least=1.0, also=("_row",)).select(
-        "_row", F.explode(F.when(F.size("passes") > 0, F.col("passes")["position"]).otherwise(
-            F.array(F.lit(1.0)))).alias("_position"))
-    return rows.join(order, "_row").orderBy("_position", "doc_id").select(docs.columns)
+    rows, number = numbered(docs)
+    position = number + "position"
+    order = source_mixing.training_order(rows, least=1.0, also=(number,)).select(
+        number, F.explode(F.when(F.size("passes") > 0, F.col("passes")["position"]).otherwise(
+            F.array(F.lit(1.0)))).alias(position))
+    return rows.join(order, number).orderBy(position, "doc_id").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the tokens of all documents into sequences of 2048."""
+    """Pack the tokens of all documents into sequences of 2048; a sequence is its pieces' ``ids`` by ``offset``."""
     small_batches(spark)
-    pieces = packing.token_pieces(docs, tokens.default_tokenizer())
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack(packing.token_pieces(docs, tokens.default_tokenizer()))
 
 
 STAGES = [
