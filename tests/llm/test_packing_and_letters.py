@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from rxpulse.llm import language_id, packing, tokens
 
 
@@ -53,3 +54,15 @@ def test_signs_are_no_letters(spark):
     texts = ["½", "² ① Ⅷ", "", None, "12 !", "½ the thes"]
     got = spark.createDataFrame([(t,) for t in texts], "text string").select(language_id.language("text", model)["lang_pred"]).collect()
     assert [r[0] for r in got] == ["und"] * 5 + ["en"]
+
+
+def test_pipeline_stages_keep_columns_and_tokens(spark):
+    rows = [(i, " ".join(f"word{i} number{k}," for k in range(9 * i)), "ab"[i % 2], 70 + i, "mine") for i in range(1, 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _row long, _position string")
+    mixed = corpus_pipeline.mix_sources(spark, corpus_pipeline.drop_near_duplicates(spark, docs, ""), "")
+    assert {tuple(r) for r in mixed.collect()} == set(rows)
+    library = Tokenizer.from_file(tokens.default_tokenizer())
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    whole = {i: np.concatenate([np.frombuffer(r["ids"], "<u4") for r in sorted(packed, key=lambda r: r["piece"]) if r["doc_id"] == i])
+             for i, *_ in rows}
+    assert {i: w.tolist() for i, w in whole.items()} == {i: [*library.encode(t, add_special_tokens=False).ids, 0] for i, t, *_ in rows}
