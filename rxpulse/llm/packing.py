@@ -137,15 +137,18 @@ def places(plan: list[tuple[dict[int, int], int]]) -> list[tuple[int, int, int,
     return rows
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, stop: int = 0) -> DataFrame:
-    """Cut documents into pieces: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (unsigned 32-bit, little-endian).
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, stop: int = 0, width: int = 4) -> DataFrame:
+    """Cut documents into pieces: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
-    A document is its token ids and then ``stop``; NULL counts as an empty
+    Ids are unsigned little-endian integers of ``width`` bytes, 4 or 2; two are
+    enough for vocabularies of up to 65,536 tokens.  A document is its token ids and then ``stop``; NULL counts as an empty
     text.  Only documents over ``capacity`` are cut, into full pieces and a rest.
     """
     def cut(batches):
         codes = word_tokenizer(tokenizer)
         end = np.array([stop], "<u4").tobytes()
+        if len(codes.ends) > 256 ** width:
+            raise ValueError(f"the vocabulary's ids need more than {width} bytes")
         for batch in batches:
             at = 0
             for part in slices(batch.column("text"), 4 << 20):
@@ -155,6 +158,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, stop: in
                     ids += end
                     rows += [(doc, i // (4 * capacity), i // 4, len(ids[i:i + 4 * capacity]) // 4, ids[i:i + 4 * capacity])
                              for i in range(0, len(ids), 4 * capacity)]
+                if width != 4:
+                    rows = [(*row, np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes()) for *row, ids in rows]
                 at += len(part)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
@@ -164,12 +169,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, stop: in
         cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, aside: str | None = None) -> DataFrame:
     """Give every piece a ``sequence_id`` and an ``offset`` in that sequence.
 
     ``pieces`` has a ``length`` from 1 to ``capacity``; other columns are kept,
-    and repeated rows are separate pieces.  Sequences have no gaps.
+    and repeated rows are separate pieces.  Sequences have no gaps.  A large
+    column can be put ``aside``: it is moved once, when all places are known.
     """
+    if aside:
+        whole = stored(pieces.withColumn("_piece", F.monotonically_increasing_id()), "whole-pieces")
+        placed = pack(whole.drop(aside), capacity)
+        return placed.join(whole.select("_piece", aside), "_piece").select(*pieces.columns, "sequence_id", "offset")
     order = F.xxhash64(*(c for c in pieces.columns)).bitwiseAND(F.lit(2**63 - 1))
     pieces = stored(pieces.withColumn("_order", order), "pieces")
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}

@@ -63,6 +63,6 @@ def test_pipeline_stages_keep_columns_and_tokens(spark):
     assert {tuple(r) for r in mixed.collect()} == set(rows)
     library = Tokenizer.from_file(tokens.default_tokenizer())
     packed = corpus_pipeline.pack_sequences(spark, docs, "").collect()
-    whole = {i: np.concatenate([np.frombuffer(r["ids"], "<u4") for r in sorted(packed, key=lambda r: r["piece"]) if r["doc_id"] == i])
+    whole = {i: np.concatenate([np.frombuffer(r["ids"], "<u2") for r in sorted(packed, key=lambda r: r["piece"]) if r["doc_id"] == i])
              for i, *_ in rows}
     assert {i: w.tolist() for i, w in whole.items()} == {i: [*library.encode(t, add_special_tokens=False).ids, 0] for i, t, *_ in rows}
