@@ -67,9 +67,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the tokens of all documents into sequences of 2048; a sequence is its pieces' ``ids`` by ``offset``."""
+    """Pack the tokens of all documents into sequences of 2048.
+
+    A sequence is its pieces' ``ids``, two bytes each, in the order of ``offset``.
+    """
     small_batches(spark)
-    return packing.pack(packing.token_pieces(docs, tokens.default_tokenizer()))
+    return packing.pack(packing.token_pieces(docs, tokens.default_tokenizer(), width=2), aside="ids")
 
 
 STAGES = [
