@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxpulse.operators import analytics, campaigns, forwards, loading, models, prices, quality, topics, vision
+from rxpulse.operators import (analytics, audience, campaigns, forecast, forwards, history, loading, models, prices, quality,
+                               surges, topics, vision)
 from rxpulse.session import shared_dir
 from rxpulse.sources.tables import (COLLECTION_ATTEMPTS, DETECTIONS, ENRICHMENT, FORWARDED_POSTS, IMAGE_FILES,
                                     LAKE_FILES, POSTS, read_table)
@@ -196,3 +197,28 @@ def message_topics(spark: SparkSession, root: str) -> DataFrame:
 
 def detection_class_trend(spark: SparkSession, root: str) -> DataFrame:
     return analytics.detection_class_trend(read_table(spark, root, DETECTIONS))
+
+
+def lake_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that the loaded table and the lake don't hold alike."""
+    return history.lake_differences(_posts(spark, root), loading.lake_messages(read_table(spark, root, LAKE_FILES)))
+
+
+def surging_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Words that appear in far more of a week's messages than in the weeks before."""
+    return surges.surging_terms(_posts(spark, root))
+
+
+def channel_active_senders(spark: SparkSession, root: str) -> DataFrame:
+    """Different people writing in each channel over the last 7 and 30 days, per day."""
+    return audience.active_senders(_posts(spark, root))
+
+
+def posting_forecast(spark: SparkSession, root: str, horizon: int = 28) -> DataFrame:
+    """Messages expected of each channel on each coming day."""
+    return forecast.posting_forecast(_posts(spark, root), horizon)
+
+
+def posting_forecast_error(spark: SparkSession, root: str, days: int = 28) -> DataFrame:
+    """How far forecasts of the last ``days`` days were off, beside repeating the week before."""
+    return forecast.forecast_error(_posts(spark, root), days)
