@@ -212,9 +212,7 @@ def post_collection_export(spark: SparkSession, root: str, run_ts: datetime = DE
                            limit: int = 1000, out: str | None = None) -> DataFrame:
     """Flattened newest posts per channel, after writing them to a lake folder."""
     out = out or scratch_path(spark, "export")
-    messages, written = jobs.export_posts(read_table(spark, root, EXPORTED_POSTS), f"{out}/lake", run_ts, limit)
-    written.collect()
-    return messages
+    return jobs.export_posts(read_table(spark, root, EXPORTED_POSTS), f"{out}/lake", run_ts, limit)[0]
 
 
 def latest_posts_per_channel(spark: SparkSession, root: str, limit: int = 1000,

@@ -74,6 +74,25 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(found)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system that Spark would use for it."""
+    found, fs = _folder(spark, path)
+    return fs.makeQualified(found).toString()
+
+
+def put_in_place(spark: SparkSession, new: str, place: str, aside: str) -> None:
+    """Rename folder ``new`` to ``place``; what was there before goes to ``aside``.
+
+    A run that stops in between leaves ``place`` empty, and the next run fills it.
+    """
+    moves = [(place, aside)] if path_exists(spark, place) else []
+    for source, target in [*moves, (new, place)]:
+        make_folder(spark, target.rsplit("/", 1)[0])
+        found, fs = _folder(spark, source)
+        if not fs.rename(found, _folder(spark, target)[0]):
+            raise OSError(f"could not rename {source} to {target}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     found, fs = _folder(spark, path)
     return fs.exists(found)

@@ -172,3 +172,24 @@ def test_export_streams_channels_across_batches(spark, sf001, tmp_path):
         items = json.loads(raw.decode("utf-8"))
         assert len(items) == r["messages"]
         assert raw.decode("utf-8") == json.dumps(items, ensure_ascii=False, indent=2)
+
+
+def test_export_rerun_replaces_the_whole_date(spark, sf0001, tmp_path):
+    from rxpulse.sources.export import write_message_lake
+    from rxpulse.sources.lake import read_lake_dir
+    messages = runs.post_collection_export(spark, sf0001, RUN, out=str(tmp_path / "first")).where("channel_name <> ''")
+    channels = sorted({r["channel_name"] for r in messages.collect()})
+    lake = str(tmp_path / "lake")
+
+    def seen():
+        return sorted("/".join(r["file_path"].split("/")[-3:-1]) for r in read_lake_dir(spark, lake).collect())
+
+    write_message_lake(messages, lake, "2026-01-09")
+    write_message_lake(messages, lake, "2026-01-10")
+    assert seen() == [f"{day}/{c}" for day in ("2026-01-09", "2026-01-10") for c in channels]
+    few = messages.where(messages["channel_name"].isin(channels[:2]))
+    written = write_message_lake(few, lake, "2026-01-10").collect()
+    assert len(written) == 2
+    assert seen() == [f"2026-01-09/{c}" for c in channels] + [f"2026-01-10/{c}" for c in channels[:2]]
+    write_message_lake(messages.limit(0), lake, "2026-01-10")
+    assert seen() == [f"2026-01-09/{c}" for c in channels]
