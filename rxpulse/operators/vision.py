@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rxpulse import lexicons
 from rxpulse.functions import dates, paths
+from rxpulse.sources.tables import stored
 
 BOX_TYPE = "array<struct<bbox:array<double>,confidence:double,class_id:int,class_name:string>>"
 
@@ -139,6 +140,23 @@ def detect_objects(images: DataFrame, detector_factory: Callable[[], Callable[[b
         run, ", ".join([*fields, f"detection_results {BOX_TYPE}", "total_detections int", "error string"]))
 
 
+def detect_in_distinct(images: DataFrame, detector_factory: Callable[[], Callable[[bytes], list]],
+                       threshold: float = 0.5) -> DataFrame:
+    """As ``detect_objects``, but files with equal bytes go to the detector once and share its result.
+
+    Files are told apart by a digest of their bytes.  Only digests and the other
+    columns are shuffled: the files to look at are chosen by path and read again.
+    """
+    digest = F.sha2(F.coalesce("content", F.lit(b"")), 256)
+    marked = images.withColumn("_digest", digest)
+    files = stored(marked.drop("content"), "image-digests")
+    first = files.groupBy("_digest").agg(F.min("path").alias("path"))
+    found = detect_objects(marked.select("path", "_digest", "content").join(first, ["path", "_digest"]), detector_factory, threshold)
+    # A row given twice was looked at twice.
+    results = stored(found.drop("path"), "image-results").dropDuplicates(["_digest"])
+    return files.join(results, "_digest").drop("_digest")
+
+
 def pending_images(images: DataFrame, detections: DataFrame) -> DataFrame:
     """Image files with no stored result ('new') or changed after the last one ('changed')."""
     ids = (image_message_ids(images.select("path")).where(~F.col("skipped"))

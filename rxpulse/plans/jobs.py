@@ -120,7 +120,7 @@ def detect_and_upsert(spark: SparkSession, images: DataFrame, stored: DataFrame,
     skipped.write.mode("overwrite").parquet(f"{work_root}/skipped_images/{stamp}")
     todo = images.where(vision.is_image(F.col("path"))).select(
         "path", vision.message_id(F.col("path")).alias("message_id"), "content").where("message_id IS NOT NULL")
-    found = vision.detect_objects(todo, detector_factory, threshold).checkpoint(eager=True)
+    found = vision.detect_in_distinct(todo, detector_factory, threshold).checkpoint(eager=True)
     save_run(vision.medical_analysis(found, run_ts), work_root, run_ts)
     errors = found.where(F.col("error").isNotNull()).select("path", "message_id", "error")
     batch = (found.groupBy("message_id")
@@ -145,7 +145,7 @@ def analyse_images(images: DataFrame, detector_factory: Callable, run_ts: dateti
     """Detect objects in every image file, whatever its name, and save the results with their medical analysis."""
     shared_dir(images.sparkSession)
     todo = images.where(vision.is_image(F.col("path"))).select("path", "content")
-    found = vision.detect_objects(todo, detector_factory, threshold).checkpoint(eager=True)
+    found = vision.detect_in_distinct(todo, detector_factory, threshold).checkpoint(eager=True)
     analysed = vision.medical_analysis(found, run_ts)
     save_run(analysed, work_root, run_ts)
     return analysed

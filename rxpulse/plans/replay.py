@@ -45,7 +45,7 @@ def detect_days(images: DataFrame, stored: DataFrame, detector_factory: Callable
     path = F.col("path")
     todo = images.where(vision.is_image(path)).select(
         "path", vision.message_id(path).alias("message_id"), paths.folder_date(path).cast("timestamp_ntz").alias("processed_at"), "content")
-    found = tables.stored(vision.detect_objects(todo.where("message_id is not null"), detector_factory, threshold), "detected")
+    found = tables.stored(vision.detect_in_distinct(todo.where("message_id is not null"), detector_factory, threshold), "detected")
     tables.write_version(found.where("error is not null").select("path", "message_id", "error"), f"{root}/image_errors")
     runs = found.groupBy("message_id", "processed_at").agg(
         F.max("path").alias("path"), F.max_by("detection_results", "path").alias("detection_results"))

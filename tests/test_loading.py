@@ -183,3 +183,35 @@ def test_enrich_images_isolates_failures(spark):
     assert got["a/1.jpg"]["medical_score"] == 0.9 * 0.8
     assert got["a/1.jpg"]["is_medical_content"] is True
     assert got["a/2.jpg"]["detection_results"] == [] and "empty" in got["a/2.jpg"]["error"]
+
+
+def test_equal_images_are_looked_at_once(spark):
+    from rxpulse.operators import vision
+
+    def factory():
+        import random
+
+        def detect(data):
+            if data == b"broken":
+                raise ValueError("no image")
+            return [([0, 0, 1, 1], random.uniform(0.6, 1.0), len(data), "bottle")]
+        return detect
+
+    # Made-up bytes; a row that stands twice, a missing and an empty file are among them.
+    rows = [(f"x/{i}.jpg", i, b"photo" if i % 3 else b"other photo") for i in range(60)]
+    rows += [("x/90.jpg", 90, b"broken"), ("x/91.jpg", 91, b"broken"), ("x/92.jpg", 92, None), ("x/93.jpg", 93, b""), rows[0]]
+    images = spark.createDataFrame(rows, "path string, message_id long, content binary").repartition(7)
+    found = vision.detect_in_distinct(images, factory)
+    assert found.columns == vision.detect_objects(images, factory).columns
+    found = found.collect()
+    assert sorted(r["path"] for r in found) == sorted(r[0] for r in rows)
+    sizes = {r[0]: len(r[2] or b"") for r in rows}
+    results = {}
+    for r in found:
+        if r["error"]:
+            assert r["path"] in ("x/90.jpg", "x/91.jpg") and r["detection_results"] == []
+        else:
+            box, = r["detection_results"]
+            assert box["class_id"] == sizes[r["path"]]
+            results.setdefault(box["class_id"], set()).add(box["confidence"])
+    assert {size: len(seen) for size, seen in results.items()} == {5: 1, 11: 1, 0: 1}
