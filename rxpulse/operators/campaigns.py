@@ -6,33 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxpulse.functions import text
+from rxpulse.llm.ngram_join import Alike
+from rxpulse.operators import similar_sets
 from rxpulse.operators.components import connected_components
 from rxpulse.operators.joins import expand_group_pairs
 from rxpulse.operators.partitioning import spread_if_narrow
 from rxpulse.sources.tables import stored
 
 
-def _buckets(sets: DataFrame, dense: int) -> DataFrame:
-    """Buckets in which any two term sets that share 80% of their terms meet.
-
-    Terms are ordered rarest first.  Two such sets of ``n`` terms or fewer
-    share their first common term within the first ``n - ceil(0.8 n) + 1``,
-    and their first two within one more.  Sets of up to ``dense`` terms meet
-    on pairs of terms, which few others share; longer ones on single terms.
-    """
-    words = sets.select("node", F.explode("terms").alias("term"))
-    usage = words.groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
-    ranked = (words.join(usage, "term").groupBy("node")
-              .agg(F.sort_array(F.collect_list(F.struct("uses", "term")))["term"].alias("terms")))
-    n = F.size("terms")
-    spare = n - F.floor((4 * n + 4) / 5).cast("int")
-    rare = F.slice("terms", F.lit(1), spare + 2)
-    pairs = F.flatten(F.transform(rare, lambda a, i: F.transform(
-        F.slice(rare, i + 2, F.size(rare)), lambda b: F.xxhash64(a, b))))
-    singles = F.transform(F.slice("terms", F.lit(1), spare + 1), lambda a: F.xxhash64(a))
-    none = F.array().cast("array<bigint>")
-    keys = F.concat(F.when(n <= dense, pairs).otherwise(none), F.when(5 * n > 4 * dense, singles).otherwise(none))
-    return ranked.select("node", F.explode(F.array_distinct(keys)).alias("bucket"))
+LIKE = Alike(part=80)  # per cent of all terms
 
 
 def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -44,14 +26,15 @@ def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         5 * shared >= 4 * (F.size("_a") + F.size("_b") - shared)).select("a", "b")
 
 
-def advert_campaigns(posts: DataFrame, min_terms: int = 5, dense: int = 40) -> DataFrame:
+def advert_campaigns(posts: DataFrame, min_terms: int = 5, dense: int = similar_sets.DENSE) -> DataFrame:
     """One row per group of near-identical posts that runs over two channels or more.
 
-    Posts with the same set of terms count as one set.  Each set is first
-    compared with one other per bucket, which joins most copies of an advert;
-    after that only sets of different groups are compared.  So a text with
-    very many variants is not compared with itself pair by pair, and no link
-    is lost.
+    Posts with the same set of terms count as one set.  Similar sets of up to
+    ``dense`` terms meet in buckets, longer ones are compared in blocks.  Each
+    set is first compared with one other per bucket, which joins most copies
+    of an advert; after that only sets of different groups are compared.  So a
+    text with very many variants is not compared with itself pair by pair, and
+    no link is lost.
     """
     terms = F.array_sort(F.array_distinct(text.terms(F.col("message_text"))))
     members = stored(spread_if_narrow(posts.where(F.col("channel_name").isNotNull()).select(
@@ -59,16 +42,19 @@ def advert_campaigns(posts: DataFrame, min_terms: int = 5, dense: int = 40) -> D
         "id", "channel_name", "message_date", terms.alias("terms")).where(F.size("terms") >= min_terms)
         .withColumn("wording", F.sha2(F.array_join("terms", " "), 256)), "advert-terms")
     sets = stored(members.groupBy("wording").agg(F.min("id").alias("node"), F.first("terms").alias("terms")), "advert-sets")
-    buckets = stored(_buckets(sets, dense), "advert-buckets")
+    buckets = stored(similar_sets.shared_buckets(sets, LIKE, dense), "advert-buckets")
 
-    hubs = buckets.groupBy("bucket").agg(F.min("node").alias("a"))
-    first = _alike(buckets.join(hubs, "bucket").where("node <> a").select("a", F.col("node").alias("b")), sets)
+    sketch = similar_sets.SKETCH
+    hubs = buckets.groupBy("bucket").agg(F.min(F.struct("node", *sketch)).alias("hub")).select(
+        "bucket", F.col("hub.node").alias("a"), *(F.col(f"hub.{c}").alias(f"{c}_hub") for c in sketch))
+    near = buckets.join(hubs, "bucket").where((F.col("node") != F.col("a")) & similar_sets.may_be_alike(LIKE, "", "_hub"))
+    first = _alike(near.select("a", F.col("node").alias("b")), sets).unionByName(similar_sets.long_links(sets, LIKE, dense))
     first = stored(first, "advert-links")
     joined = connected_components(first)
     grouped = stored(buckets.join(joined, "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("part")), "advert-parts")
+        "bucket", "node", F.coalesce("component", "node").alias("part"), *sketch), "advert-parts")
     parts = expand_group_pairs(grouped.select("bucket", "part").distinct(), ["bucket"], "part")
-    rest = expand_group_pairs(grouped, ["bucket", "part"], "node", parts).select(
+    rest = expand_group_pairs(grouped, ["bucket", "part"], "node", parts).where(similar_sets.may_be_alike(LIKE)).select(
         F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
     groups = connected_components(first.unionByName(_alike(rest, sets)))
 
