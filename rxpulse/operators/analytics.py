@@ -4,8 +4,8 @@ Scale notes.  Per-channel top-k uses a ``row_number`` filter, which Spark
 plans with a partial ``WindowGroupLimit`` before the shuffle, so a hot
 channel's final task sees at most ``tasks x k`` rows.  Exact order
 statistics use a range-sorted global numbering (``assign_sequential_ids``),
-which splits a hot channel over many tasks.  Near-duplicate search verifies
-MinHash-banded candidates exactly.  Reply chains are resolved by pointer
+which splits a hot channel over many tasks.  Near-duplicate search finds every
+pair (``similar_sets``).  Reply chains are resolved by pointer
 doubling: ``log2(longest chain)`` joins, each checkpointed.
 """
 
@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from rxpulse import lexicons
 from rxpulse.functions import dates, text
-from rxpulse.operators import joins, vision
+from rxpulse.llm.ngram_join import Alike
+from rxpulse.operators import joins, similar_sets, vision
 from rxpulse.operators.keys import assign_sequential_ids
 from rxpulse.operators.partitioning import spread_if_narrow
 from rxpulse.session import shared_dir
+from rxpulse.sources.tables import stored
 
 
 def top_per_group(df: DataFrame, group: list[str], order: list, k: int, rank: str = "rank") -> DataFrame:
@@ -130,57 +132,48 @@ def frequent_terms(posts: DataFrame, k: int = 20) -> DataFrame:
 
 # --- copies ------------------------------------------------------------------------
 
-def near_duplicate_posts(posts: DataFrame, threshold: float = 0.8, min_terms: int = 5,
-                         bands: int = 20, rows_per_band: int = 6, chunk_rows: int = 1024) -> DataFrame:
+def near_duplicate_posts(posts: DataFrame, threshold: float = 0.8, min_terms: int = 5, chunk_rows: int = 1024,
+                         dense: int = similar_sets.DENSE) -> DataFrame:
     """Cross-channel message pairs whose term sets have Jaccard >= ``threshold``.
 
-    Identical term sets are grouped first; distinct sets get MinHash
-    signatures, and sets sharing any band become candidates, verified with
-    the exact Jaccard.  With 20 bands of 6 a pair at 0.8 is a candidate with
-    probability above 0.99.  Pairs of sets are then expanded to messages per
-    (set, channel) group, so only cross-channel pairs are ever formed: a
-    copied text repeated inside one channel costs nothing.  Both the bucket
-    pairs and the message pairs are spread in chunks of ``chunk_rows``
-    (``joins.expand_group_pairs``), so a hot bucket or a widely copied text
-    never lands whole in one task.  Message ids are unique, so every pair is
-    formed exactly once and needs no de-duplication.
+    Identical term sets are grouped first.  Similar sets of up to ``dense``
+    terms meet in buckets (``similar_sets``) and are verified with the exact
+    Jaccard; longer ones are compared in blocks.  Pairs of sets are then
+    expanded to messages per (set, channel) group, so only cross-channel pairs
+    are ever formed: a copied text repeated inside one channel costs nothing.
+    Both the bucket pairs and the message pairs are spread in chunks of
+    ``chunk_rows`` (``joins.expand_group_pairs``), so a hot bucket or a widely
+    copied text never lands whole in one task.  Message ids are unique, so
+    every pair is formed exactly once and needs no de-duplication.
     """
-    members = (spread_if_narrow(posts.where(F.col("channel_name").isNotNull())
-                                .select("id", "channel_name", "message_text"))
-               .select("id", "channel_name",
-                       F.array_sort(F.array_distinct(text.terms(F.col("message_text")))).alias("terms"))
-               .where(F.size("terms") >= min_terms)
-               .withColumn("set_key", F.xxhash64(F.col("terms"))))
+    like = Alike(part=math.floor(threshold * 1000 + 1e-6), whole=1000)
     # Term sets feed several branches (sets, channel groups, message sides):
     # extract them once and cut the lineage.
-    shared_dir(posts.sparkSession)
-    members = members.checkpoint(eager=True)
-    sets = members.groupBy("set_key").agg(F.first("terms").alias("terms"))
-    # MinHash signature: for hash function i, the minimum of xxhash64(term, i)
-    # over the set's terms.  Written as plain aggregates over exploded terms
-    # (code-generated, partial per task) rather than nested array lambdas.
-    hashes = bands * rows_per_band
-    signature = (sets.select("set_key", F.explode("terms").alias("t"))
-                 .groupBy("set_key")
-                 .agg(*[F.min(F.xxhash64(F.col("t"), F.lit(i))).alias(f"h{i}") for i in range(hashes)]))
-    # A bucket key hashes the band number with its rows, so buckets of
-    # different bands never meet.
-    band_keys = F.array(*[F.xxhash64(F.lit(band), *[F.col(f"h{band * rows_per_band + j}")
-                                                    for j in range(rows_per_band)])
-                          for band in range(bands)])
-    # The buckets feed the bucket sizes and both sides of the bucket pairs:
-    # compute the signatures once.
-    banded = signature.select(F.explode(band_keys).alias("bucket"), "set_key").checkpoint(eager=True)
-    in_bucket = joins.expand_group_pairs(banded, ["bucket"], "set_key", chunk_rows=chunk_rows)
-    candidates = in_bucket.select(F.least("set_key_a", "set_key_b").alias("key_a"),
-                                  F.greatest("set_key_a", "set_key_b").alias("key_b")).distinct()
-    ta = sets.select(F.col("set_key").alias("key_a"), F.col("terms").alias("terms_a"))
-    tb = sets.select(F.col("set_key").alias("key_b"), F.col("terms").alias("terms_b"))
+    members = stored(spread_if_narrow(posts.where(F.col("channel_name").isNotNull())
+                                      .select("id", "channel_name", "message_text"))
+                     .select("id", "channel_name",
+                             F.array_sort(F.array_distinct(text.terms(F.col("message_text")))).alias("terms"))
+                     .where(F.size("terms") >= min_terms)
+                     .withColumn("set_key", F.xxhash64(F.col("terms"))), "post-terms")
+    sets = stored(members.groupBy(F.col("set_key").alias("node")).agg(
+        F.first("terms").alias("terms"), F.count(F.lit(1)).alias("messages"),
+        F.min("id").alias("id"), F.min("channel_name").alias("channel_name")), "post-sets")
+    buckets = stored(similar_sets.shared_buckets(sets, like, dense), "post-buckets")
+    in_bucket = joins.expand_group_pairs(buckets, ["bucket"], "node", chunk_rows=chunk_rows).where(similar_sets.may_be_alike(like))
+    candidates = in_bucket.select(F.least("node_a", "node_b").alias("key_a"),
+                                  F.greatest("node_a", "node_b").alias("key_b")).distinct()
+    ta = sets.select(F.col("node").alias("key_a"), F.col("terms").alias("terms_a"))
+    tb = sets.select(F.col("node").alias("key_b"), F.col("terms").alias("terms_b"))
     sim = (F.size(F.array_intersect("terms_a", "terms_b"))
            / F.size(F.array_union("terms_a", "terms_b")))
+    # Long texts can be similar in very many pairs.  Where both were posted
+    # once, the pair of sets is the pair of messages and moves no further.
+    long = similar_sets.long_pairs(sets, like, dense).where(F.col("similarity") >= threshold)
+    once = (F.col("messages_a") == 1) & (F.col("messages_b") == 1)
     similar = (candidates.join(ta, "key_a").join(tb, "key_b")
                .select("key_a", "key_b", sim.alias("similarity"))
-               .where(F.col("similarity") >= threshold))
+               .where(F.col("similarity") >= threshold)
+               .unionByName(long.where(~once).select(F.col("node_a").alias("key_a"), F.col("node_b").alias("key_b"), "similarity")))
     # Pairs of (set, channel) groups in different channels: across similar
     # sets, and inside one set across its channels.
     groups = members.select("set_key", "channel_name").distinct()
@@ -197,6 +190,9 @@ def near_duplicate_posts(posts: DataFrame, threshold: float = 0.8, min_terms: in
     pairs = joins.expand_group_pairs(members.select("set_key", "channel_name", "id"),
                                      ["set_key", "channel_name"], "id",
                                      group_pairs=across.unionByName(within), chunk_rows=chunk_rows)
+    columns = ["id_a", "id_b", "channel_name_a", "channel_name_b", "similarity"]
+    pairs = pairs.select(*columns).unionByName(
+        long.where(once & (F.col("channel_name_a") != F.col("channel_name_b"))).select(*columns))
     lo = F.col("id_a") < F.col("id_b")
     return pairs.select(
         F.when(lo, F.col("id_a")).otherwise(F.col("id_b")).alias("id_a"),
