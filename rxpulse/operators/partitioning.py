@@ -18,3 +18,9 @@ def spread_if_narrow(df: DataFrame, *keys: str) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, *keys) if keys else df.repartition(cores)
+
+
+def spread_by_rows(df: DataFrame, rows: int, most: int) -> DataFrame:
+    """Repartition a table of so many ``rows`` when its partitions would hold more than ``most`` of them on average."""
+    needed = -(-rows // most)
+    return df.repartition(needed) if needed > df.rdd.getNumPartitions() else df
