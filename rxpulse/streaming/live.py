@@ -27,35 +27,48 @@ from rxpulse.sources.tables import complete_versions, make_folder
 from rxpulse.streaming.incremental import APPENDED_SCHEMA, StreamPaths
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Keys are held in so many bundles.  State is stored by bundle: another number needs a new checkpoint.
+BUNDLES = 4096
 
 
 class CountingVersion(StatefulProcessor):
-    """Keeps the first or last row of each key by rank, and gives what changes when another takes its place."""
+    """Keeps the first or last row of each key by rank, and gives what changes when another takes its place.
 
-    def __init__(self, keys: Sequence[str], rank: Sequence[str], columns: Sequence[str], schema: str, latest: bool,
-                 notable: str | None):
+    Rows come in bundles of many keys: Spark's fixed cost of a call and of its output is then shared by a bundle.
+    """
+
+    def __init__(self, keys: Sequence[str], rank: Sequence[str], columns: Sequence[str], key_schema: str, schema: str,
+                 latest: bool, notable: str | None):
         self.names = [*keys, *columns, "change", "told"]
-        self.rank, self.columns, self.schema = list(rank), list(columns), schema
+        self.keys, self.rank, self.columns = list(keys), list(rank), list(columns)
+        self.key_schema, self.schema = key_schema, schema
         self.latest, self.notable = latest, notable
 
     def init(self, handle) -> None:
-        self.kept = handle.getValueState("kept", self.schema + ", told boolean")
+        self.kept = handle.getMapState("kept", self.key_schema, self.schema + ", told boolean")
         self.change = Row(*self.names)
 
-    def handleInputRows(self, key, rows: Iterator[Row], timers) -> Iterator[Row]:
+    def handleInputRows(self, bundle, rows: Iterator[Row], timers) -> Iterator[Row]:
         size = len(self.rank)
-        pick = max if self.latest else min
-        best = pick((tuple(row[c] for c in (*self.rank, *self.columns)) for row in rows), key=lambda r: r[:size])
-        old, told = None, False
-        if self.kept.exists():
-            *old, told = self.kept.get()
-            if pick(tuple(old[:size]), best[:size]) == tuple(old[:size]):
-                return
-        notable = bool(self.notable and best[size + self.columns.index(self.notable)])
-        self.kept.update((*best, told or notable))
-        yield self.change(*key, *best[size:], 1, told)
-        if old is not None:
-            yield self.change(*key, *old[size:], -1, told)
+
+        def first(*versions: tuple) -> tuple:
+            return (max if self.latest else min)(versions, key=lambda v: v[:size])
+
+        arrived: dict[tuple, tuple] = {}
+        for row in rows:
+            key, version = (tuple(row[c] for c in names) for names in (self.keys, (*self.rank, *self.columns)))
+            arrived[key] = first(arrived.get(key, version), version)
+        for key, best in arrived.items():
+            old, told = None, False
+            if kept := self.kept.getValue(key):
+                *old, told = kept
+                if first(tuple(old), best)[:size] == tuple(old[:size]):
+                    continue
+            notable = bool(self.notable and best[size + self.columns.index(self.notable)])
+            self.kept.updateValue(key, (*best, told or notable))
+            yield self.change(*key, *best[size:], 1, told)
+            if old is not None:
+                yield self.change(*key, *old[size:], -1, told)
 
     def close(self) -> None:
         pass
@@ -72,8 +85,9 @@ def version_changes(rows: DataFrame, keys: Sequence[str], rank: Sequence[str], c
     def schema(names: Sequence[str]) -> str:
         return ", ".join(f"{n} {rows.schema[n].dataType.simpleString()}" for n in names)
 
-    processor = CountingVersion(keys, rank, columns, schema([*rank, *columns]), latest, notable)
-    return rows.select(*dict.fromkeys([*keys, *rank, *columns])).groupBy(*keys).transformWithState(
+    processor = CountingVersion(keys, rank, columns, schema(keys), schema([*rank, *columns]), latest, notable)
+    bundle = F.pmod(F.xxhash64(*keys), F.lit(BUNDLES)).alias("_bundle")
+    return rows.select(bundle, *dict.fromkeys([*keys, *rank, *columns])).groupBy("_bundle").transformWithState(
         processor, schema([*keys, *columns]) + ", change int, told boolean", "Update", "None")
 
 

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from rxpulse.streaming import incremental, live
@@ -128,3 +129,52 @@ def test_board_counts_the_latest_version(spark, tmp_path, per_batch):
             row[i] += flag
     got = {(r["channel_name"], str(r["day"])): list(r)[2:] for r in live.channel_board(spark, str(tmp_path / "out")).collect()}
     assert got == want
+
+
+class HeldState:
+    """A stream's state for one bundle, kept in a dictionary."""
+
+    def __init__(self):
+        self.rows = {}
+
+    def getMapState(self, name, key_schema, value_schema):
+        return self
+
+    def getValue(self, key):
+        return self.rows.get(key)
+
+    def updateValue(self, key, value):
+        self.rows[key] = value
+
+
+def test_one_call_takes_the_rows_of_many_keys():
+    counting = live.CountingVersion(["key"], ["rank"], ["word"], "key string", "rank int, word string", latest=True, notable="word")
+    counting.init(HeldState())
+    row = Row("key", "rank", "word")
+
+    def changes(*rows):
+        return [tuple(c) for c in counting.handleInputRows((7,), iter([row(*r) for r in rows]), None)]
+
+    assert changes(("a", 1, "x"), ("b", 5, ""), ("a", 2, ""), (None, 1, None), ("a", 2, "later in the batch")) == [
+        ("a", "", 1, False), ("b", "", 1, False), (None, None, 1, False)]
+    assert changes(("b", 5, "same rank"), ("a", 3, "y"), (None, 2, "z")) == [
+        ("a", "y", 1, False), ("a", "", -1, False), (None, "z", 1, False), (None, None, -1, False)]
+    assert changes(("a", 4, ""), ("b", 4, "older")) == [("a", "", 1, True), ("a", "y", -1, True)]
+
+
+def test_changes_of_keys_with_nulls_and_repeated_rows(spark, tmp_path):
+    r = random.Random(5)
+    rows = [(r.choice(["a", "b", None]), r.randrange(9), rank, r.choice(["x", "", None])) for rank in range(120)]
+    first = {}
+    for a, b, _, word in rows:
+        first.setdefault((a, b), word)
+    table = spark.createDataFrame(rows + rows[:40], "a string, b int, rank int, word string")
+    for part in range(2):
+        table.where(F.col("rank") % 2 == 1 - part).coalesce(1).write.parquet(str(tmp_path / f"in/part={part}"))
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in/*"))
+    changes = live.version_changes(stream, ["a", "b"], ["rank"], ["word"])
+    live._start(changes, lambda batch, n: live._put(batch, str(tmp_path / "out"), n), str(tmp_path / "checkpoint"), True).awaitTermination()
+    standing = Counter()
+    for c in spark.read.parquet(str(tmp_path / "out")).collect():
+        standing[c["a"], c["b"], c["word"]] += c["change"]
+    assert {key: n for key, n in standing.items() if n} == {(*key, word): 1 for key, word in first.items()}
