urgent_message_alerts: parse each lake file twice instead of up to seven times

Symptom: Loading arrived files for the alerts took more CPU time than their size explains.
Evidence: The check for damaged files was pushed below the column it tests, so the plan parsed a file's content in the filter and again in the projection, several times in each.
Fix: The two readings of the content are columns of their own, and a damaged file drops out when they are zipped. All jobs that read lake files share this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 867 -> 730 s, shuffle 1.21 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 44 -> 42 s, peak JVM execution memory of a task 554 -> 554 MB; at 6 GB of input CPU 3408 -> 2594 s, shuffle 7.58 -> 7.51 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 4.44 GB, longest task 72 -> 50 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 805 -> 684 s, shuffle 1.21 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 44 -> 34 s, peak JVM execution memory of a task 554 -> 554 MB.

@@ -81,13 +81,18 @@ def array_texts(content: Column) -> Column:
     return held["a"]
 
 
+def _outer_arrays(content: Column) -> Column:
+    """The content read as the inside of an outer array: one array of parsed elements per value, unless it is damaged."""
+    return F.from_json(F.concat(F.lit("["), content, F.lit("]")), "array<array<variant>>", _STRICT)
+
+
 def array_items(content: Column) -> Column:
     """The parsed elements of a JSON array; NULL when the content is not exactly one JSON array.
 
     The content is read twice: as the inside of an outer array, which shows a
     second value, and as the value of a field, which shows all other damage.
     """
-    outer = F.from_json(F.concat(F.lit("["), content, F.lit("]")), "array<array<variant>>", _STRICT)
+    outer = _outer_arrays(content)
     return F.when((F.size(outer) == 1) & array_texts(content).isNotNull(), F.get(outer, F.lit(0)))
 
 
@@ -107,8 +112,9 @@ def file_elements(files: DataFrame) -> DataFrame:
     not fail the job.
     """
     allow_repeated_keys(files.sparkSession)
-    parsed = files.select("file_path", array_texts(F.col("content")).alias("item"),
-                          array_items(F.col("content")).alias("obj")).where("obj is not null")
+    # Each reading of the content is a column of its own, so that it happens once.  Zipped with NULL, a file gives no rows.
+    parsed = files.select("file_path", array_texts(F.col("content")).alias("item"), _outer_arrays(F.col("content")).alias("_outer"))
+    parsed = parsed.select("file_path", "item", F.when(F.size("_outer") == 1, F.get("_outer", F.lit(0))).alias("obj"))
     return parsed.select("file_path", F.posexplode(F.arrays_zip("item", "obj")).alias("position", "_element")).select(
         "file_path", "position", "_element.item", "_element.obj")
 

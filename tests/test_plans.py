@@ -9,6 +9,7 @@ import pytest
 
 from rxpulse.operators import loading, models
 from rxpulse.plans import inspection, reporting, runs
+from rxpulse.sources import lake
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -78,6 +79,11 @@ def test_rejects_stay_in_the_jvm(spark, sf001):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_a_lake_file_is_parsed_once_as_texts_and_once_as_values(spark, sf001):
+    plan = plan_text(lake.file_elements(spark.read.parquet(f"{sf001}/lake_files.parquet")))
+    assert plan.count("from_json(") == 2
+
+
 def test_new_batch_probes_stored_keys_without_shuffling_them(spark, sf001):
     files = spark.read.parquet(f"{sf001}/lake_files.parquet")
     posts = spark.read.parquet(f"{sf001}/channel_posts.parquet")
