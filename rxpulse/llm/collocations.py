@@ -1,7 +1,8 @@
 """Phrases whose words occur together far more often than by chance, for each language.
 
-The first pass counts words, the second word pairs, the third longer phrases.
-Each pass looks only at phrases whose parts turned out common enough.  Counts
+The first pass counts words.  The second counts pairs of common words by one
+number each, which is half as much to move as the pairs.  The third counts the
+pairs whose number is common, and longer phrases made of such pairs.  Counts
 are kept in counting quotient filters, which the tasks merge.
 """
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxpulse.llm.counting_filter import FILTER, CountingFilter, Members, members, merge_filters
+from rxpulse.llm.counting_filter import FILTER, Members, members, merge_filters, permuted, task_filters
 from rxpulse.llm.runs import byte_set, find_runs
 from rxpulse.llm.words import mixed, slices
 from rxpulse.sources.tables import stored
@@ -73,29 +74,51 @@ def numbered_words(docs: DataFrame) -> tuple[DataFrame, int]:
         seed += 1  # two words share an id
 
 
-def count_phrases(docs: DataFrame, seed: int, sizes: range, common: Members, bits: int, least: int) -> DataFrame:
-    """Phrases of the given numbers of words that occur ``least`` times or more: ``ids`` and ``n``.
+def _with_parts(ids: np.ndarray, pieces: np.ndarray, size: int, fine: np.ndarray, part: int) -> np.ndarray:
+    """All phrases of ``size`` words within one piece whose parts of ``part`` words are all ``fine``: one row of ids per word."""
+    count = max(len(ids) - size + 1, 0)
+    whole = pieces[:count] == pieces[size - 1:]
+    for i in range(size - part + 1):
+        whole &= fine[i:count + i]
+    at = np.flatnonzero(whole)
+    return np.stack([ids[at + i] for i in range(size)])
 
-    ``common`` knows the common words, or the common pairs for phrases of three
-    words and more; phrases with other parts are not counted.
+
+def common_pairs(docs: DataFrame, seed: int, words: Members, bits: int, least: int) -> DataFrame:
+    """The numbers, as ``ids``, of all pairs of common words that occur ``least`` times or more.
+
+    Two pairs may share a number, so a few rarer pairs may be among them.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+
+    def count(batches):
+        numbers, = task_filters([1], bits)
+        for batch in batches:
+            for _, ids, pieces, _ in _words(batch, seed):
+                pairs = _with_parts(ids, pieces, 2, shared.value.has(ids[None]), 1)
+                if pairs.size:
+                    yield from numbers.add(permuted(pairs)[:1])
+        yield from numbers.flush()
+
+    return merge_filters(docs.withColumn("key", F.xxhash64("lang")).mapInArrow(count, FILTER), least)
+
+
+def count_phrases(docs: DataFrame, seed: int, longest: int, pairs: Members, bits: int, least: int) -> DataFrame:
+    """Phrases of 2 to ``longest`` words that occur ``least`` times or more: ``ids`` and ``n``.
+
+    ``pairs`` knows the common pairs; phrases with other pairs are not counted.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(common)
-    part = 1 if sizes[0] == 2 else 2
+    shared = docs.sparkSession.sparkContext.broadcast(pairs)
 
     def count(batches):
-        filters = [CountingFilter(size, bits) for size in sizes]
+        filters = task_filters(range(2, longest + 1), bits)
         for batch in batches:
             for _, ids, pieces, _ in _words(batch, seed):
-                count = max(len(ids) - part + 1, 0)
-                fine = shared.value.has(np.stack([ids[i:count + i] for i in range(part)])) if count else np.zeros(0, bool)
+                fine = shared.value.has(np.stack([ids[:-1], ids[1:]]))
                 for one in filters:
-                    count = max(len(ids) - one.size + 1, 0)
-                    whole = pieces[:count] == pieces[one.size - 1:]
-                    for i in range(one.size - part + 1):
-                        whole &= fine[i:count + i]
-                    at = np.flatnonzero(whole)
-                    if len(at):
-                        yield from one.add(np.stack([ids[at + i] for i in range(one.size)]))
+                    phrases = _with_parts(ids, pieces, one.size, fine, 2)
+                    if phrases.size:
+                        yield from one.add(phrases)
         for one in filters:
             yield from one.flush()
 
@@ -158,9 +181,8 @@ def phrases_by_language(docs: DataFrame, least: int = 100, longest: int = 5, top
     single = stored(often, "common-words")
     running = totals.agg(F.sum("total")).first()[0] or 0
     bits = max(4, (running // _FILTER_SIZE).bit_length())
-    found = pairs = stored(count_phrases(docs, seed, range(2, 3), members(single), bits, least), "common-pairs")
-    if longest > 2:
-        found = pairs.unionByName(stored(count_phrases(docs, seed, range(3, longest + 1), members(pairs), bits, least), "common-phrases"))
+    pairs = stored(common_pairs(docs, seed, members(single), bits, least), "common-pairs")
+    found = stored(count_phrases(docs, seed, longest, members(pairs), bits, least), "common-phrases")
     scored = stored(weakest_cuts(found, single).join(without_parts(found).select("ids"), "ids", "left_semi"), "scored-phrases")
 
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))

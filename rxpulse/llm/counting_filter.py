@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from rxpulse.llm.words import mixed
 
-_HELD = 1 << 21  # n-grams that a task holds before it sorts them
+_HELD = 1 << 21  # n-grams that a filter holds at most before it sorts them
+_SHARED = 15 * _HELD  # numbers, ids and counts, that all filters of a task hold
 FILTER = "size int, quotient long, remainders binary, counts binary"
 
 
@@ -49,8 +50,8 @@ def tally(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 class CountingFilter:
     """Counts of the n-grams of one size that a task has seen since it last passed them on."""
 
-    def __init__(self, size: int, bits: int):
-        self.size, self.bits = size, bits
+    def __init__(self, size: int, bits: int, most: int = _HELD):
+        self.size, self.bits, self.most = size, bits, most
         self.parts: list[tuple[np.ndarray, np.ndarray]] = []
         self.held = 0
 
@@ -58,9 +59,9 @@ class CountingFilter:
         """Count n-grams, given as one row of ids per word; gives a batch of filters when full."""
         self.parts.append((permuted(grams), np.ones(grams.shape[1], np.int64)))
         self.held += grams.shape[1]
-        if self.held > _HELD:
+        if self.held > self.most:
             self.compact()
-            if self.held > _HELD // 2:
+            if self.held > self.most // 2:
                 yield from self.flush()
 
     def compact(self) -> None:
@@ -81,6 +82,13 @@ class CountingFilter:
         self.parts, self.held = [], 0
 
 
+def task_filters(sizes: Iterable[int], bits: int) -> list[CountingFilter]:
+    """One filter per size for a task; many of them hold less each."""
+    sizes = list(sizes)
+    most = min(_HELD, _SHARED // sum(size + 1 for size in sizes))
+    return [CountingFilter(size, bits, most) for size in sizes]
+
+
 def merge_filters(filters: DataFrame, least: int) -> DataFrame:
     """Merge all tasks' filters; returns the n-grams (``ids``) that occur ``least`` times or more, and ``n``.
 

@@ -61,6 +61,18 @@ def test_no_documents_have_no_phrases(spark):
     assert collocations.phrases_by_language(documents(spark, [])).isEmpty()
 
 
+def test_pairs_are_first_counted_by_one_number(spark):
+    docs = documents(spark, [(1, "a b c a b", "en"), (2, "a b. c", "en"), (3, None, "en"), (4, "", "en")]).select("lang", "text")
+    ids = {r["word"]: r["id"] for r in collocations.count_words(docs, 0).collect()}
+    words = counting_filter.members(spark.createDataFrame([([i],) for i in ids.values()], "ids array<long>"))
+    numbers = collocations.common_pairs(docs, 0, words, 4, 3)
+    assert [(len(r["ids"]), r["n"]) for r in numbers.collect()] == [(1, 3)]
+    known = counting_filter.members(numbers)
+    pairs = np.array([[ids["a"], ids["b"]], [ids["b"], ids["c"]]]).T.copy().view(np.uint64)
+    assert known.has(pairs).tolist() == [True, False]
+    assert [(r["ids"], r["n"]) for r in collocations.count_phrases(docs, 0, 5, known, 4, 3).collect()] == [([ids["a"], ids["b"]], 3)]
+
+
 def test_counting_filter_keeps_ngrams_apart():
     r = np.random.default_rng(1)
     grams = r.integers(0, 4, (3, 5000)).astype(np.uint64)
